@@ -8,9 +8,14 @@ and hands them to the DataFrame-level function of the same name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.plans import analytics as A
 from orderlens.plans import features as FE
+from orderlens.plans import profiling as P
+from orderlens.plans import splits as SP
+from orderlens.schemas import CATEGORICAL_FEATURES, EXPLORATION_CATEGORICAL, EXPLORATION_NUMERIC
+from orderlens.session import materialize
 from orderlens.sources.tables import TableBundle, ingest_raw_tables as _ingest, load_tables
 
 ORDER_TABLES = ("shop_orders", "order_customers")
@@ -175,3 +180,117 @@ def review_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_by_eta_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return A.review_by_eta_bucket(_t(spark, folder, ["shop_orders", "order_reviews"]))
+
+
+# ---------------------------------------------------------------- profiling
+
+
+
+def delivery_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling table, materialised in the shared checkpoint folder for multi-pass jobs."""
+    return materialize(FE.build_delivery_dataset(_t(spark, folder, MODEL_TABLES)))
+
+
+def exploration_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiling table, materialised in the shared checkpoint folder for multi-pass jobs."""
+    return materialize(FE.build_exploration_dataset(_t(spark, folder, EXPLORATION_TABLES)))
+
+
+def customer_state_late_rate(spark: SparkSession, folder: str, min_n: int = 100) -> DataFrame:
+    t = _t(spark, folder, ORDER_TABLES)
+    rows = FE.late_label(t.shop_orders).join(
+        t.order_customers.select("customer_id", "customer_state"), "customer_id", "left"
+    )
+    lift = P.categorical_lift(rows, ["customer_state"], "late", min_n)
+    return lift.select(F.col("category").alias("customer_state"), "orders", "late_rate", "lift_vs_base")
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return P.class_balance(exploration_dataset(spark, folder))
+
+
+def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.dataset_summary(delivery_dataset(spark, folder))
+
+
+def missingness(spark: SparkSession, folder: str) -> DataFrame:
+    return P.missingness(exploration_dataset(spark, folder), EXPLORATION_NUMERIC + EXPLORATION_CATEGORICAL)
+
+
+def describe_features(spark: SparkSession, folder: str) -> DataFrame:
+    return P.describe_features(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def approx_describe_features(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_describe_features(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def clipped_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return P.clipped_histograms(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def decile_target_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return P.decile_target_rate(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def approx_decile_target_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_decile_target_rate(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return P.target_correlation(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return P.correlation_matrix(exploration_dataset(spark, folder), EXPLORATION_NUMERIC)
+
+
+def categorical_lift(spark: SparkSession, folder: str, min_n: int = 100) -> DataFrame:
+    return P.categorical_lift(exploration_dataset(spark, folder), EXPLORATION_CATEGORICAL, "late", min_n)
+
+
+def riskiest_levels(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+    return P.riskiest_levels(categorical_lift(spark, folder), n)
+
+
+def monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return P.monthly_late_rate(build_delivery_dataset(spark, folder))
+
+
+def most_frequent_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return P.most_frequent_customer(build_delivery_dataset(spark, folder))
+
+
+def _train_part_three_way(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.with_three_way_split(delivery_dataset(spark, folder)).where(F.col("split") == "train")
+
+
+def encoded_width(spark: SparkSession, folder: str) -> DataFrame:
+    return P.encoded_width(_train_part_three_way(spark, folder), CATEGORICAL_FEATURES)
+
+
+def cramers_v(spark: SparkSession, folder: str) -> DataFrame:
+    return P.cramers_v(_train_part_three_way(spark, folder), CATEGORICAL_FEATURES)
+
+
+def categorical_selection(spark: SparkSession, folder: str) -> DataFrame:
+    return P.categorical_selection(materialize(_train_part_three_way(spark, folder)), CATEGORICAL_FEATURES)
+
+
+# ---------------------------------------------------------------- splits
+
+
+def time_split(spark: SparkSession, folder: str, test_frac: float = 0.2) -> DataFrame:
+    return SP.with_time_split(build_delivery_dataset(spark, folder), test_frac).select(
+        "order_id", "order_purchase_timestamp", "split"
+    )
+
+
+def three_way_split(spark: SparkSession, folder: str, valid_frac: float = 0.2, test_frac: float = 0.2) -> DataFrame:
+    return SP.with_three_way_split(build_delivery_dataset(spark, folder), valid_frac, test_frac).select(
+        "order_id", "order_purchase_timestamp", "split"
+    )
+
+
+def split_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.split_summary(SP.with_three_way_split(build_delivery_dataset(spark, folder)))

@@ -1,76 +1,156 @@
 """Global order without a single partition.
 
 ``Window.orderBy`` with no partition moves every row to one task. These
-helpers instead range-partition the rows on the full sort key (so a hot
-value of the leading column is split across buckets by the later columns),
-number and sum rows inside each bucket with a window partitioned by bucket,
-and add the bucket's offset, taken from a prefix sum over the per-bucket
-totals. The per-bucket table has one row per bucket, so broadcasting it is
-bounded by the bucket count, not by the data.
-
-Any bucket boundaries give the same exact answer; the sort key must be a
-total order (end it with a unique column) for positions to be deterministic.
+helpers instead cut the sort order into buckets, number and sum rows inside
+each bucket with a window partitioned by bucket, and add the bucket's
+offset, taken from a prefix sum over the per-bucket totals. The per-bucket
+table has one row per bucket, so broadcasting it is bounded by the bucket
+count, not by the data.
+
+Bucket boundaries are full sort keys drawn once from a bounded sample and
+turned into literals, so a hot value of the leading key is still split by
+the later keys, and every branch of the plan assigns the same bucket to a
+row however often it is recomputed. Any boundaries give the same exact
+answer. The sort key should be a total order (end it with a unique column)
+for positions to be deterministic; key columns must not be NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+SAMPLE_PER_BUCKET = 20
 
 
-def _buckets(df: DataFrame, order: Sequence[Column], n_buckets: int | None) -> DataFrame:
+@dataclass(frozen=True)
+class SortKey:
+    column: str
+    descending: bool = False
+
+    def expr(self) -> Column:
+        return F.col(self.column).desc() if self.descending else F.col(self.column).asc()
+
+
+def _keys(order: Sequence) -> list[SortKey]:
+    out = []
+    for k in order:
+        if isinstance(k, SortKey):
+            out.append(k)
+        elif isinstance(k, str):
+            out.append(SortKey(k))
+        elif isinstance(k, tuple):
+            out.append(SortKey(k[0], k[1] == "desc"))
+        else:
+            raise TypeError(f"sort key must be a column name, (name, 'asc'|'desc') or SortKey, got {k!r}")
+    return out
+
+
+def _before(keys: list[SortKey], bound: list[Column]) -> Column:
+    """Whether the row sorts strictly before the boundary key (lexicographic, with directions)."""
+    expr = None
+    for k, b in reversed(list(zip(keys, bound))):
+        c = F.col(k.column)
+        strictly = (c > b) if k.descending else (c < b)
+        expr = strictly if expr is None else (strictly | ((c == b) & expr))
+    return expr
+
+
+def bucket_column(df: DataFrame, order: Sequence, n_buckets: int | None = None, seed: int = 7) -> Column:
+    """A deterministic bucket number (0-based, non-decreasing in sort order) for each row.
+
+    Runs one count and one bounded sample to pick boundaries; the sample
+    brought to the driver holds at most ``SAMPLE_PER_BUCKET`` rows per bucket.
+    """
+    keys = _keys(order)
     spark = df.sparkSession
-    n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(max(1, n), *order).withColumn(BUCKET, F.spark_partition_id())
+    n_target = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if n_target <= 1:
+        return F.lit(0)
+    rows = df.count()
+    if rows == 0:
+        return F.lit(0)
+    want = n_target * SAMPLE_PER_BUCKET
+    frac = min(1.0, 2.0 * want / rows)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    sample = (
+        df.select(*[F.col(k.column).cast("string").alias(k.column) for k in keys] + [F.col(k.column).alias(f"_o{i}") for i, k in enumerate(keys)])
+        .sample(fraction=frac, seed=seed).limit(2 * want)
+        .orderBy(*[(F.col(f"_o{i}").desc() if k.descending else F.col(f"_o{i}").asc()) for i, k in enumerate(keys)])
+        .select(*[k.column for k in keys]).collect()
+    )
+    if not sample:
+        return F.lit(0)
+    step = max(1, len(sample) // n_target)
+    picked = []
+    for i in range(step, len(sample), step):
+        b = tuple(sample[i])
+        if not picked or picked[-1] != b:
+            picked.append(b)
+    bounds = [[F.lit(v).cast(types[k.column]) for k, v in zip(keys, b)] for b in picked]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_before(keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(bounds))
 
 
 def with_running_totals(
     df: DataFrame,
-    order: Sequence[Column],
+    order: Sequence,
     sums: dict[str, Column] | None = None,
     position: str | None = "_pos",
     n_buckets: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add a 0-based global position and inclusive running sums in ``order``.
 
-    ``order`` is a list of sort expressions (``F.col(c).asc()`` etc.);
-    ``sums`` maps an output name to the column to accumulate.
+    ``order`` lists column names, ``(name, 'desc')`` pairs or :class:`SortKey`;
+    ``sums`` maps an output name to the column to accumulate. With ``total``,
+    the table's row count is added as that column, taken from the same
+    per-bucket totals.
     """
+    keys = _keys(order)
     sums = dict(sums or {})
-    ranged = _buckets(df, order, n_buckets)
     value_cols = {f"_v_{k}": v for k, v in sums.items()}
-    ranged = ranged.select("*", *[v.alias(k) for k, v in value_cols.items()])
+    keyed = df.select("*", bucket_column(df, keys, n_buckets).alias(BUCKET),
+                      *[v.alias(k) for k, v in value_cols.items()])
 
-    totals = ranged.groupBy(BUCKET).agg(
+    totals = keyed.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(k).alias(f"_t{k}") for k in value_cols]
     )
-    # One row per bucket: the window over it is tiny.
+    # One row per bucket: the windows over it are tiny.
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         BUCKET,
+        F.sum("_n").over(Window.partitionBy()).alias("_all_n"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t{k}").over(before), F.lit(0)).alias(f"_off{k}") for k in value_cols],
     )
 
-    within = Window.partitionBy(BUCKET).orderBy(*order)
+    within = Window.partitionBy(BUCKET).orderBy(*[k.expr() for k in keys])
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select(
+    local = keyed.select(
         "*",
         (F.row_number().over(within) - 1).alias("_local_pos"),
         *[F.sum(k).over(running).alias(f"_r{k}") for k in value_cols],
     )
     out = local.join(F.broadcast(offsets), BUCKET, "inner")
-    cols = [c for c in df.columns]
     extra = []
     if position:
         extra.append((F.col("_off_n") + F.col("_local_pos")).cast("bigint").alias(position))
     for name, k in zip(sums, value_cols):
         extra.append((F.col(f"_off{k}") + F.col(f"_r{k}")).alias(name))
-    return out.select(*cols, *extra)
+    if total:
+        extra.append(F.col("_all_n").cast("bigint").alias(total))
+    return out.select(*df.columns, *extra)
 
 
 def with_previous(
@@ -83,22 +163,23 @@ def with_previous(
 ) -> DataFrame:
     """``lag(value)`` within ``partition`` in ``order``, without one task per hot group.
 
-    Rows are range-partitioned on ``(partition, *order)``; inside a bucket a
+    Buckets cut the global ``(partition, *order)`` order; inside a bucket a
     plain lag is used, and the first row of each bucket takes the last row
     of the previous non-empty bucket when it belongs to the same group.
     ``order`` must end with a unique column.
     """
-    keys = [F.col(partition), *[F.col(c) for c in order]]
-    ranged = _buckets(df, keys, n_buckets)
-    within = Window.partitionBy(BUCKET).orderBy(*keys)
-    local = ranged.select(
+    keys = _keys([partition, *order])
+    keyed = df.select("*", bucket_column(df, keys, n_buckets).alias(BUCKET))
+    sort = [k.expr() for k in keys]
+    within = Window.partitionBy(BUCKET).orderBy(*sort)
+    local = keyed.select(
         "*",
         F.lag(partition).over(within).alias("_prev_group"),
         F.lag(value).over(within).alias("_prev_value"),
         (F.row_number().over(within) == 1).alias("_first"),
     )
-    last_key = F.struct(*keys)
-    tails = ranged.groupBy(BUCKET).agg(
+    last_key = F.struct(*[F.col(k.column) for k in keys])
+    tails = keyed.groupBy(BUCKET).agg(
         F.max_by(F.col(partition), last_key).alias("_tail_group"),
         F.max_by(F.col(value), last_key).alias("_tail_value"),
     )
@@ -106,8 +187,8 @@ def with_previous(
     prior = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(
         BUCKET,
-        F.last("_tail_group", ignorenulls=False).over(prior).alias("_carry_group"),
-        F.last("_tail_value", ignorenulls=False).over(prior).alias("_carry_value"),
+        F.last("_tail_group").over(prior).alias("_carry_group"),
+        F.last("_tail_value").over(prior).alias("_carry_value"),
     )
     joined = local.join(F.broadcast(carry), BUCKET, "left")
     same_in_bucket = F.when(F.col("_prev_group") == F.col(partition), F.col("_prev_value"))

@@ -36,7 +36,7 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group: str = "fe
     """
     counts = long_df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = with_running_totals(
-        counts, [F.col(group).asc(), F.col(value).asc()], sums={"_cum": F.col("_c")}, position=None
+        counts, [group, value], sums={"_cum": F.col("_c")}, position=None
     )
     # Group sizes and start offsets in the global (group, value) order.
     sizes = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
