@@ -7,15 +7,23 @@ and hands them to the DataFrame-level function of the same name.
 
 from __future__ import annotations
 
+import hashlib
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.models import bundle as B
+from orderlens.models import learners as L
+from orderlens.models import training as TR
+from orderlens.models import workflows as WF
 from orderlens.plans import analytics as A
+from orderlens.plans import metrics as M
 from orderlens.plans import features as FE
 from orderlens.plans import profiling as P
 from orderlens.plans import splits as SP
 from orderlens.schemas import CATEGORICAL_FEATURES, EXPLORATION_CATEGORICAL, EXPLORATION_NUMERIC
-from orderlens.session import materialize
+from orderlens.session import materialize, new_run_dir, path_exists, shared_dir
 from orderlens.sources.tables import TableBundle, ingest_raw_tables as _ingest, load_tables
 
 ORDER_TABLES = ("shop_orders", "order_customers")
@@ -294,3 +302,257 @@ def three_way_split(spark: SparkSession, folder: str, valid_frac: float = 0.2, t
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     return SP.split_summary(SP.with_three_way_split(build_delivery_dataset(spark, folder)))
+
+
+# ---------------------------------------------------------------- models
+
+# Trees per boosted model in these entry points. The library defaults are the
+# reference settings (500, or 300 for the histogram candidate); a session can
+# ask for them with spark.orderlens.gbt.trees=500. MLlib spends about half a
+# second of job latency per tree, so the default here keeps a training run to
+# well under a minute.
+DEFAULT_TREES = 20
+_lock = threading.Lock()
+_cache: dict = {}
+
+
+def _trees(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.orderlens.gbt.trees", str(DEFAULT_TREES)))
+
+
+def _settings(spark: SparkSession) -> TR.TrainingSettings:
+    return TR.TrainingSettings(gbt=L.WEIGHTED_GBT.with_trees(_trees(spark)))
+
+
+def _key(spark: SparkSession, folder: str, what: str) -> tuple:
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), what, _trees(spark))
+
+
+def default_bundle_path(spark: SparkSession, folder: str, tag: str = "production") -> str:
+    """Where the entry points keep the bundle trained on ``folder`` (under the shared folder)."""
+    digest = hashlib.sha1(f"{folder.rstrip('/')}|{tag}|{_trees(spark)}|v{B.VERSION}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/orderlens/bundles/{tag}-{digest}"
+
+
+def _cached(key: tuple, make):
+    with _lock:
+        if key in _cache:
+            return _cache[key]
+    value = make()
+    with _lock:
+        _cache[key] = value
+    return value
+
+
+def load_or_train_bundle(spark: SparkSession, folder: str, path: str | None = None,
+                         retrain: bool = False) -> tuple[B.RiskBundle, str]:
+    """Load the bundle at ``path`` unless ``retrain``; otherwise train on ``folder`` and save it there.
+
+    A path holding something other than a bundle is an error and is left untouched.
+    """
+    path = path or default_bundle_path(spark, folder)
+    if not retrain and path_exists(spark, path):
+        return B.load_bundle(spark, path), "loaded"
+    if path_exists(spark, path) and not B.is_bundle(spark, path):
+        raise ValueError(f"{path} exists and is not a model bundle; nothing was overwritten")
+    bundle = TR.train_risk_model(delivery_dataset(spark, folder), _settings(spark))
+    bundle.save(spark, path)
+    return bundle, "trained"
+
+
+def production_bundle(spark: SparkSession, folder: str) -> B.RiskBundle:
+    return _cached(_key(spark, folder, "bundle"), lambda: load_or_train_bundle(spark, folder)[0])
+
+
+def train_risk_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Train the production bundle on ``folder``, save it, and report name, threshold and part sizes."""
+    bundle, _ = load_or_train_bundle(spark, folder, path, retrain=True)
+    with _lock:
+        _cache[_key(spark, folder, "bundle")] = bundle
+    return spark.range(1).select(
+        F.lit(bundle.model_name).alias("model_name"), F.lit(bundle.calibrated).alias("calibrated"),
+        F.lit(float(bundle.threshold)).alias("threshold"),
+        F.lit(int(bundle.info["n_fit"])).cast("bigint").alias("n_fit"),
+        F.lit(int(bundle.info["n_holdout"])).cast("bigint").alias("n_holdout"),
+    )
+
+
+def load_or_train_model(spark: SparkSession, folder: str, path: str | None = None, retrain: bool = False) -> DataFrame:
+    """Reuse the saved bundle, or train and save one; report where it came from."""
+    bundle, source = load_or_train_bundle(spark, folder, path, retrain)
+    return spark.range(1).select(
+        F.lit(source).alias("source"), F.lit(bundle.model_name).alias("model_name"),
+        F.lit(float(bundle.threshold)).alias("threshold"),
+    )
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    out = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def score_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every delivered order with the stored bundle and write the scored table."""
+    scored = WF.score_orders(production_bundle(spark, folder), delivery_dataset(spark, folder))
+    return _written(spark, scored, "scored-orders")
+
+
+def score_customer_top_risk(spark: SparkSession, folder: str, customer_unique_id: str | None = None,
+                            top_k: int = 5) -> DataFrame:
+    """One person's riskiest delivered orders; by default the person with the most delivered orders."""
+    if top_k < 1:
+        raise ValueError(f"top_k must be at least 1, got {top_k}")
+    data = delivery_dataset(spark, folder)
+    if customer_unique_id is None:
+        row = P.most_frequent_customer(data, min_orders=1).first()
+        customer_unique_id = "" if row is None else row["customer_unique_id"]
+    return WF.customer_top_risk(production_bundle(spark, folder), data, customer_unique_id, top_k)
+
+
+def all_customers_top_risk(spark: SparkSession, folder: str, top_k: int = 5) -> DataFrame:
+    """Every person's riskiest delivered orders, written as a table."""
+    ranked = WF.all_customers_top_risk(production_bundle(spark, folder), delivery_dataset(spark, folder), top_k)
+    return _written(spark, ranked, "customer-top-risk")
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the production bundle to a fresh folder, load it back and compare scores row by row."""
+    bundle = production_bundle(spark, folder)
+    path = bundle.save(spark, new_run_dir(spark, "roundtrip") + "/bundle")
+    loaded = B.load_bundle(spark, path)
+    data = delivery_dataset(spark, folder)
+    before = bundle.score(data, "risk_before", None).select("order_id", "risk_before")
+    after = loaded.score(data, "risk_after", None).select("order_id", "risk_after")
+    return before.join(after, "order_id").select(
+        "order_id", "risk_before", "risk_after",
+        F.lit(loaded.model_name == bundle.model_name).alias("same_name"),
+        F.lit(loaded.threshold == bundle.threshold).alias("same_threshold"),
+    )
+
+
+def _time_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    split = materialize(SP.with_time_split(delivery_dataset(spark, folder), 0.2))
+    return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return L.class_weights(_time_parts(spark, folder)[0])
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.models.preprocessing import fit_medians
+    from orderlens.schemas import NUMERIC_FEATURES
+
+    return fit_medians(_time_parts(spark, folder)[0], NUMERIC_FEATURES)
+
+
+def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.models.preprocessing import fit_modes
+
+    return fit_modes(_time_parts(spark, folder)[0], CATEGORICAL_FEATURES)
+
+
+def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.models.preprocessing import fit_modes, fit_one_hot
+
+    train = _time_parts(spark, folder)[0]
+    modes = {r["feature"]: r["mode"] for r in fit_modes(train, CATEGORICAL_FEATURES).collect()}
+    filled = train.select(*[F.coalesce(F.col(c), F.lit(modes.get(c))).alias(c) for c in CATEGORICAL_FEATURES])
+    return fit_one_hot(filled, CATEGORICAL_FEATURES)
+
+
+def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.models.preprocessing import fit_medians, fit_standardizer
+    from orderlens.schemas import NUMERIC_FEATURES
+
+    train = _time_parts(spark, folder)[0]
+    medians = {r["feature"]: r["median"] for r in fit_medians(train, NUMERIC_FEATURES).collect()}
+    kept = [c for c in NUMERIC_FEATURES if c in medians]
+    filled = train.select(*[F.coalesce(F.col(c), F.lit(float(medians[c]))).alias(c) for c in kept])
+    return fit_standardizer(filled, kept)
+
+
+def boosted_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted boosted trees fitted on the earlier 80% and scored on the later 20%."""
+    train, test = _time_parts(spark, folder)
+    ratio = L.class_weights(train).first()["scale_pos_weight"]
+    member = TR.fit_member(train, _settings(spark), float(ratio))
+    return member.probability(test, B.RISK).select("order_id", "late", B.RISK)
+
+
+def isotonic_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-fitted isotonic calibration fitted on the earlier 80%, scored on the later 20%."""
+    bundle = production_bundle(spark, folder)
+    train, test = _time_parts(spark, folder)
+    if not bundle.calibrated:
+        bundle = B.RiskBundle("gbt_weighted_isotonic", 0.5, True, TR.fit_calibrated(train, _settings(spark)))
+    return bundle.score(test, B.RISK, None).select("order_id", "late", B.RISK)
+
+
+def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the production recipe on the earlier 80% and report six metrics on the later 20%."""
+    train, test = _time_parts(spark, folder)
+    bundle = _cached(_key(spark, folder, "holdout"), lambda: TR.train_risk_model(train, _settings(spark)))
+    scored = materialize(bundle.score(test, "score", None))
+    metrics = M.classifier_metrics(scored, threshold=bundle.threshold)
+    return metrics.select("pr_auc", "roc_auc", "brier", "f1", "accuracy", "threshold",
+                          F.lit(scored.count()).cast("bigint").alias("n_test"))
+
+
+def _three_way(spark: SparkSession, folder: str) -> DataFrame:
+    return _cached(_key(spark, folder, "three-way"),
+                   lambda: materialize(SP.with_three_way_split(delivery_dataset(spark, folder))))
+
+
+def _benchmark(spark: SparkSession, folder: str) -> WF.FittedCandidates:
+    settings = WF.BenchmarkSettings().with_trees(_trees(spark))
+    return _cached(_key(spark, folder, "benchmark"), lambda: WF.fit_benchmark(_three_way(spark, folder), settings))
+
+
+def model_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return WF.model_benchmark(_three_way(spark, folder), _benchmark(spark, folder))
+
+
+def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
+    return WF.prediction_table(_three_way(spark, folder), _benchmark(spark, folder))
+
+
+def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return WF.prediction_summary(prediction_table(spark, folder))
+
+
+def _candidate_scores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    test = _three_way(spark, folder).where(F.col("split") == "test").drop("split")
+    return _benchmark(spark, folder).members[name].probability(test, B.RISK).select("order_id", "late", B.RISK)
+
+
+def logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    return _candidate_scores(spark, folder, "logistic_baseline")
+
+
+def gbt_leafwise_preset(spark: SparkSession, folder: str) -> DataFrame:
+    return _candidate_scores(spark, folder, "gbt_leafwise")
+
+
+def gbt_histogram_preset(spark: SparkSession, folder: str) -> DataFrame:
+    return _candidate_scores(spark, folder, "gbt_histogram")
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    return WF.logistic_coefficients(_benchmark(spark, folder).members["logistic_baseline"], spark)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def marketplace_analytics_report(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.plans.reports import marketplace_analytics_report as report
+
+    return report(_t(spark, folder, ORDER_TABLES + ("order_items", "order_reviews", "products", "category_translation")))
+
+
+def feature_exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.plans.reports import feature_exploration_report as report
+
+    return report(exploration_dataset(spark, folder))

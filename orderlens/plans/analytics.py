@@ -285,9 +285,9 @@ def review_score_distribution(t: TableBundle) -> DataFrame:
 # ---------------------------------------------------------------- reviews and lateness
 
 
-def _delivered_with_flag(t: TableBundle) -> DataFrame:
+def delivered_with_flag(orders: DataFrame) -> DataFrame:
     """Delivered orders, late when delivered after the promise; no delivery date counts as on time."""
-    return t.shop_orders.where(F.col("order_status") == DELIVERED).select(
+    return orders.where(F.col("order_status") == DELIVERED).select(
         "order_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date",
         F.coalesce(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False))
         .alias("_late"),
@@ -296,7 +296,7 @@ def _delivered_with_flag(t: TableBundle) -> DataFrame:
 
 def late_review_impact(t: TableBundle) -> DataFrame:
     """Mean score, one-star share and order-review pairs for late and on-time deliveries."""
-    delivered = _delivered_with_flag(t)
+    delivered = delivered_with_flag(t.shop_orders)
     late_share = delivered.agg(F.avg(F.col("_late").cast("double"))).scalar()
     joined = delivered.join(t.order_reviews.select("order_id", "review_score"), "order_id", "inner")
     return joined.groupBy(F.when(F.col("_late"), "late").otherwise("on-time").alias("group")).agg(
