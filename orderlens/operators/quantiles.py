@@ -1,13 +1,19 @@
 """Exact and approximate quantiles of many columns at once.
 
 Exact quantiles use linear interpolation between order statistics (the
-definition of ``percentile`` and of pandas' default). Spark's ``percentile``
-keeps a map of every distinct value of a group in one buffer, which is fine
-for day counts but not for continuous features at volume. ``exact_quantiles``
-instead reduces the long table to (feature, value, count), numbers the values
-with the range-bucket running totals of :mod:`orderlens.operators.ordered`,
-and picks the order statistics each quantile needs with a broadcast lookup
-whose size is features x probabilities.
+definition of ``percentile`` and of pandas' default). ``exact_quantiles``
+first reduces the long table to (feature, value, count) with a map-side
+combined aggregate, then measures the largest number of distinct values of
+any feature:
+
+* when it is at most ``max_buffer`` (default two million), Spark's
+  ``percentile`` with the counts as frequencies finishes the job; its buffer
+  holds one entry per distinct value of a feature, so that bound caps it;
+* otherwise the values are numbered with the bucketed running totals of
+  :mod:`orderlens.operators.ordered`, and the order statistics each quantile
+  needs are picked with a broadcast lookup of features x probabilities rows.
+
+Both give the same exact answer.
 """
 
 from __future__ import annotations
@@ -27,14 +33,30 @@ def long_values(df: DataFrame, columns: Sequence[str], name: str = "feature", va
     return typed.unpivot(list(keep), list(columns), name, value).where(F.col(value).isNotNull())
 
 
+MAX_BUFFER = 2_000_000
+
+
 def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group: str = "feature",
-                    value: str = "value") -> DataFrame:
+                    value: str = "value", max_buffer: int = MAX_BUFFER) -> DataFrame:
     """Exact interpolated quantiles per group: rows (group, p, q).
 
     For n values and probability p the quantile sits at rank h = (n - 1) p
     (0-based); it is x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
     """
     counts = long_df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    widest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_buffer:
+        arr = F.percentile(F.col(value), [float(p) for p in probs], F.col("_c"))
+        agg = counts.groupBy(group).agg(arr.alias("_qs"))
+        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+        return agg.select(
+            group, F.explode(F.arrays_zip(probs_arr.alias("p"), F.col("_qs").alias("q"))).alias("_z")
+        ).select(group, F.col("_z.p").alias("p"), F.col("_z.q").alias("q"))
+    return _ranked_quantiles(counts, probs, group, value)
+
+
+def _ranked_quantiles(counts: DataFrame, probs: Sequence[float], group: str, value: str) -> DataFrame:
+    """Order statistics from bucketed running counts over (group, value)."""
     ranked = with_running_totals(
         counts, [group, value], sums={"_cum": F.col("_c")}, position=None
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,18 +103,3 @@ def scalar(df: DataFrame):
     """
     row = df.first()
     return None if row is None else row[0]
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
-
-    Jobs that scan a derived table several times (profiles, splits, model
-    fits) use this so each pass reads stored rows instead of recomputing
-    the joins, and so a lost executor does not replay the whole lineage.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

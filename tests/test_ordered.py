@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from orderlens.operators.ordered import with_previous, with_running_totals
 from orderlens.operators.quantiles import approx_quantiles, exact_quantiles, long_values
@@ -38,13 +39,14 @@ def test_previous_value_within_group(spark):
     assert ((got["prev"].isna() & expected.isna()) | (got["prev"] == expected)).all()
 
 
-def test_exact_quantiles_match_numpy_linear(spark):
+@pytest.mark.parametrize("max_buffer", [0, 10**6])
+def test_exact_quantiles_match_numpy_linear(spark, max_buffer):
     rng = np.random.default_rng(0)
     vals = {"a": rng.normal(size=301), "b": rng.integers(0, 5, size=57).astype(float), "c": np.array([7.0])}
     rows = [(k, float(x)) for k, v in vals.items() for x in v]
     df = spark.createDataFrame(rows, "feature string, value double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r["feature"], r["p"]): r["q"] for r in exact_quantiles(df, probs).collect()}
+    got = {(r["feature"], r["p"]): r["q"] for r in exact_quantiles(df, probs, max_buffer=max_buffer).collect()}
     for k, v in vals.items():
         for p in probs:
             assert np.isclose(got[(k, p)], np.quantile(v, p)), (k, p)
