@@ -103,3 +103,17 @@ def scalar(df: DataFrame):
     """
     row = df.first()
     return None if row is None else row[0]
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return a frame reading it back.
+
+    Jobs that scan a derived table several times (profiles, splits, model
+    fits) use this so each pass reads stored columns instead of recomputing
+    the joins, and so a lost executor does not replay the whole lineage.
+    One write computes the plan once, unlike an eager RDD checkpoint, and
+    later scans prune columns and push filters into the files.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
