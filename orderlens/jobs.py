@@ -33,6 +33,21 @@ EXPLORATION_TABLES = MODEL_TABLES + ("category_translation",)
 CATEGORY_TABLES = ("order_items", "products", "category_translation", "order_reviews")
 
 
+_lock = threading.Lock()
+_cache: dict = {}
+
+
+def _cached(key: tuple, make):
+    """Compute ``make()`` once per key in this process (written tables, fitted models)."""
+    with _lock:
+        if key in _cache:
+            return _cache[key]
+    value = make()
+    with _lock:
+        _cache[key] = value
+    return value
+
+
 def _t(spark: SparkSession, folder: str, names) -> TableBundle:
     return load_tables(spark, folder, tuple(names))
 
@@ -195,13 +210,16 @@ def review_by_eta_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The modelling table, materialised in the shared checkpoint folder for multi-pass jobs."""
-    return materialize(FE.build_delivery_dataset(_t(spark, folder, MODEL_TABLES)))
+    """The modelling table, written once per session under the shared folder for multi-pass jobs."""
+    return _cached((spark.sparkContext.applicationId, folder.rstrip("/"), "delivery-table"),
+                   lambda: materialize(FE.build_delivery_dataset(_t(spark, folder, MODEL_TABLES)), "delivery"))
 
 
 def exploration_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The profiling table, materialised in the shared checkpoint folder for multi-pass jobs."""
-    return materialize(FE.build_exploration_dataset(_t(spark, folder, EXPLORATION_TABLES)))
+    """The profiling table, written once per session under the shared folder for multi-pass jobs."""
+    return _cached((spark.sparkContext.applicationId, folder.rstrip("/"), "exploration-table"),
+                   lambda: materialize(FE.build_exploration_dataset(_t(spark, folder, EXPLORATION_TABLES)),
+                                       "exploration"))
 
 
 def customer_state_late_rate(spark: SparkSession, folder: str, min_n: int = 100) -> DataFrame:
@@ -312,8 +330,6 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
 # second of job latency per tree, so the default here keeps a training run to
 # well under a minute.
 DEFAULT_TREES = 20
-_lock = threading.Lock()
-_cache: dict = {}
 
 
 def _trees(spark: SparkSession) -> int:
@@ -334,16 +350,6 @@ def default_bundle_path(spark: SparkSession, folder: str, tag: str = "production
     return f"{shared_dir(spark)}/orderlens/bundles/{tag}-{digest}"
 
 
-def _cached(key: tuple, make):
-    with _lock:
-        if key in _cache:
-            return _cache[key]
-    value = make()
-    with _lock:
-        _cache[key] = value
-    return value
-
-
 def load_or_train_bundle(spark: SparkSession, folder: str, path: str | None = None,
                          retrain: bool = False) -> tuple[B.RiskBundle, str]:
     """Load the bundle at ``path`` unless ``retrain``; otherwise train on ``folder`` and save it there.

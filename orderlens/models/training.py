@@ -49,10 +49,26 @@ def _class_counts(df: DataFrame) -> tuple[int, int]:
     return int(row["n0"]), int(row["n1"])
 
 
+ROWS_PER_TASK = 200_000
+
+
+def sized_for_training(data: DataFrame, rows: int) -> DataFrame:
+    """Repartition the design rows to about ``ROWS_PER_TASK`` rows per task.
+
+    Tree fitting runs several jobs per tree; on small inputs fewer tasks cut
+    the per-job latency, and on large inputs the cap is the cluster's
+    default parallelism.
+    """
+    spark = data.sparkSession
+    cap = max(1, spark.sparkContext.defaultParallelism)
+    return data.repartition(max(1, min(cap, -(-rows // ROWS_PER_TASK))))
+
+
 def fit_member(train: DataFrame, settings: TrainingSettings, weight_1: float) -> Member:
     """Fit preprocessing and weighted boosted trees on ``train`` (late rows weigh ``weight_1``)."""
     prep = fit_preprocessor(train, settings.numeric, settings.categorical, settings.min_frequency)
-    data = with_weights(prep.transform(train), 1.0, weight_1)
+    n0, n1 = _class_counts(train)
+    data = sized_for_training(with_weights(prep.transform(train), 1.0, weight_1), n0 + n1)
     model = settings.gbt.classifier(prep.output_col).fit(data)
     return Member(prep, model)
 
@@ -119,7 +135,8 @@ def fit_candidate(train: DataFrame, gbt: GBTSettings | None, weights: tuple[floa
     """Fit one uncalibrated candidate: boosted trees when ``gbt`` is given, else logistic regression."""
     cats = settings.categorical if categorical is None else categorical
     prep = fit_preprocessor(train, settings.numeric, cats, settings.min_frequency, scale_numeric=scale_numeric)
-    data = with_weights(prep.transform(train), weights[0], weights[1])
+    n0, n1 = _class_counts(train)
+    data = sized_for_training(with_weights(prep.transform(train), weights[0], weights[1]), n0 + n1)
     if gbt is not None:
         model = gbt.classifier(prep.output_col).fit(data)
     else:

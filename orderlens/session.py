@@ -12,14 +12,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, model bundles or streaming
     checkpoints put them under this folder so that every executor can read
-    them back after a failure. The setting is read from the session, never
-    invented here.
+    them back after a failure, and a later session finds saved bundles. The
+    setting is read from the session, never invented here; a checkpoint
+    folder set on the context (which Spark suffixes per application) is
+    used only when the setting is absent.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
