@@ -562,3 +562,11 @@ def feature_exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     from orderlens.plans.reports import feature_exploration_report as report
 
     return report(exploration_dataset(spark, folder))
+
+
+def seller_late_rate(spark: SparkSession, folder: str, min_n: int = 30) -> DataFrame:
+    return A.seller_late_rate(_t(spark, folder, ["shop_orders", "order_items"]), min_n)
+
+
+def delivery_time_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return A.delivery_time_by_state(_t(spark, folder, ORDER_TABLES))

@@ -415,3 +415,50 @@ def review_by_eta_bucket(t: TableBundle) -> DataFrame:
     return F.broadcast(spine).join(per, "bucket_index", "left").select(
         "bucket_index", "bucket", "mean_score", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews")
     )
+
+
+def seller_late_rate(t: TableBundle, min_n: int = 30) -> DataFrame:
+    """Late rate, orders and lift per primary seller, for sellers with at least ``min_n`` delivered orders.
+
+    Orders are those of the late label (delivered, delivery date known); the
+    seller is the order's primary seller. The base rate is over all these
+    orders before the support filter.
+    """
+    from orderlens.plans.features import late_label, primary_seller
+
+    rows = late_label(t.shop_orders).join(primary_seller(t.order_items), "order_id", "left")
+    base = rows.agg(F.avg(F.col("late").cast("double"))).scalar()
+    per = rows.groupBy(F.coalesce("primary_seller_id", F.lit("missing")).alias("seller_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(F.col("late").cast("double")).alias("late_rate")
+    )
+    return per.where(F.col("orders") >= min_n).select(
+        "seller_id", "orders", "late_rate", F.when(base != 0, F.col("late_rate") / base).alias("lift_vs_base")
+    )
+
+
+def delivery_time_by_state(t: TableBundle) -> DataFrame:
+    """Days from purchase to delivery per customer state: orders, mean, median, 90th percentile, late share.
+
+    Delivered orders with a delivery date; days are fractional. The exact
+    percentiles run on pre-aggregated (state, days) counts whose size is
+    checked first (see :func:`orderlens.operators.quantiles.exact_quantiles`).
+    """
+    from orderlens.operators.quantiles import exact_quantiles
+
+    rows = t.shop_orders.where(
+        (F.col("order_status") == DELIVERED) & F.col("order_delivered_customer_date").isNotNull()
+    ).join(t.order_customers.select("customer_id", "customer_state"), "customer_id", "left").select(
+        F.coalesce("customer_state", F.lit("missing")).alias("customer_state"),
+        days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("days"),
+        F.coalesce(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False))
+        .cast("double").alias("_late"),
+    )
+    stats = rows.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("days").alias("mean_days"), F.avg("_late").alias("late_share")
+    )
+    qs = exact_quantiles(rows.select(F.col("customer_state").alias("feature"), F.col("days").alias("value")),
+                         [0.5, 0.9])
+    wide = qs.groupBy("feature").pivot("p", [0.5, 0.9]).agg(F.first("q")).toDF("customer_state", "median_days", "p90_days")
+    return stats.join(wide, "customer_state", "left").select(
+        "customer_state", "orders", "mean_days", "median_days", "p90_days", "late_share"
+    )

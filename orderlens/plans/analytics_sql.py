@@ -239,3 +239,33 @@ SELECT 'days_late_vs_eta', CAST(regr_count(score, days_late_vs_eta) AS BIGINT),
        regr_r2(score, days_late_vs_eta)
 FROM ok
 """
+
+SELLER_LATE_RATE_SQL = """
+WITH l AS (
+  SELECT order_id, CAST(order_delivered_customer_date > order_estimated_delivery_date AS INTEGER) AS late
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL
+), fs AS (
+  SELECT order_id, seller_id FROM (
+    SELECT order_id, seller_id, row_number() OVER (PARTITION BY order_id
+           ORDER BY order_item_id IS NULL, order_item_id, seller_id) AS rn
+    FROM order_items WHERE order_id IS NOT NULL AND seller_id IS NOT NULL) WHERE rn = 1
+), j AS (SELECT l.late, coalesce(fs.seller_id, 'missing') AS seller_id FROM l LEFT JOIN fs ON l.order_id = fs.order_id)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, avg(late) AS late_rate,
+       CASE WHEN (SELECT avg(late) FROM j) = 0 THEN NULL ELSE avg(late) / (SELECT avg(late) FROM j) END AS lift_vs_base
+FROM j GROUP BY seller_id HAVING count(*) >= 30
+"""
+
+DELIVERY_TIME_BY_STATE_SQL = """
+WITH r AS (
+  SELECT coalesce(c.customer_state, 'missing') AS customer_state,
+         (epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400e6 AS days,
+         CASE WHEN coalesce(o.order_delivered_customer_date > o.order_estimated_delivery_date, false) THEN 1.0 ELSE 0.0 END AS late
+  FROM shop_orders o LEFT JOIN order_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS orders, avg(days) AS mean_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days, avg(late) AS late_share
+FROM r GROUP BY customer_state
+"""
