@@ -98,3 +98,19 @@ def equal_width_bin(x, lo, hi, bins: int) -> Column:
     down = F.when((guess > 1) & (x < edge(guess - 1)), guess - 1).otherwise(guess)
     up = F.when((down < bins) & (x >= edge(down)), down + 1).otherwise(down)
     return up
+
+
+def exact_sum(x, scale: int = 6) -> Column:
+    """Sum in fixed-point decimal, returned as double.
+
+    A double sum depends on the order rows meet in, which varies with
+    partitioning and shuffle timing; a decimal sum is exact, so repeated
+    runs give identical values. Inputs are rounded to ``scale`` decimals
+    (money has two).
+    """
+    return F.sum(_c(x).cast(f"decimal({18 + scale},{scale})")).cast("double")
+
+
+def exact_avg(x, scale: int = 12) -> Column:
+    """Mean computed from an exact decimal sum, returned as double (see :func:`exact_sum`)."""
+    return F.avg(_c(x).cast(f"decimal({4 + scale},{scale})")).cast("double")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from orderlens.functions.expressions import (
     bias_corrected_skew,
     days_between,
+    exact_sum,
     right_closed_bucket,
     safe_div,
     whole_days,
@@ -77,7 +78,7 @@ def category_rating(t: TableBundle) -> DataFrame:
 def category_stats(t: TableBundle) -> DataFrame:
     """GMV, distinct orders, lines, average order value, rating and GMV share per category."""
     per_cat = _category_lines(t).groupBy("category").agg(
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("gmv"),
+        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("gmv"),
         F.count_distinct("order_id").alias("orders"),
         F.count("order_item_id").alias("items"),
     )
@@ -100,7 +101,7 @@ def gmv_totals(t: TableBundle) -> DataFrame:
         F.sum("gmv").alias("total_gmv"),
         F.sum(F.when(F.col("_pos") <= 3, F.col("gmv_share_pct"))).alias("top3_share_pct"),
     )
-    freight = t.order_items.agg(F.sum("freight_value")).scalar()
+    freight = t.order_items.agg(exact_sum("freight_value")).scalar()
     return cat_totals.select("total_gmv", freight.alias("total_freight"), "top3_share_pct")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import days_between, haversine_km, three_valued_equal
+from orderlens.functions.expressions import days_between, exact_avg, exact_sum, haversine_km, three_valued_equal
 from orderlens.schemas import (
     BOX_LAT,
     BOX_LNG,
@@ -123,8 +123,8 @@ def _line_rollup(items: DataFrame, products: DataFrame, categories: DataFrame |
         F.count("order_item_id").alias("n_items"),
         F.size(F.collect_set("product_id")).cast("bigint").alias("n_distinct_products"),
         F.size(F.collect_set("seller_id")).cast("bigint").alias("n_sellers"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_total"),
-        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight_total"),
+        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("price_total"),
+        F.coalesce(exact_sum("freight_value"), F.lit(0.0)).alias("freight_total"),
         F.sum("_weight").alias("product_weight_g_total"),
         F.sum("_volume").alias("product_volume_cm3_total"),
         F.avg("_photos").alias("product_photos_qty_avg"),
@@ -197,7 +197,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
     """Amount paid over all payment rows and the most instalments on any one row."""
     return (
         payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-            F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("payment_value_total"),
+            F.coalesce(exact_sum("payment_value"), F.lit(0.0)).alias("payment_value_total"),
             F.max("payment_installments").alias("payment_installments_max"),
         )
     )
@@ -213,7 +213,7 @@ def dominant_payment_type(payments: DataFrame) -> DataFrame:
 def _payment_rollup(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max("payment_installments").cast("double").alias("payment_installments_max"),
-        F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("payment_value_total"),
+        F.coalesce(exact_sum("payment_value"), F.lit(0.0)).alias("payment_value_total"),
         _dominant_type().alias("payment_type"),
     )
 
@@ -231,7 +231,7 @@ def zip_centroids(geolocation: DataFrame, lat_box=BOX_LAT, lng_box=BOX_LNG) -> D
     return (
         geolocation.where(lat.between(*lat_box) & lng.between(*lng_box))
         .groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
-        .agg(F.avg(lat).alias("lat"), F.avg(lng).alias("lng"))
+        .agg(exact_avg(lat).alias("lat"), exact_avg(lng).alias("lng"))
     )
 
 
