@@ -100,15 +100,17 @@ def equal_width_bin(x, lo, hi, bins: int) -> Column:
     return up
 
 
-def exact_sum(x, scale: int = 6) -> Column:
-    """Sum in fixed-point decimal, returned as double.
+def exact_sum(x, scale: int = 4) -> Column:
+    """Sum of money amounts, exact and independent of row order, returned as double.
 
     A double sum depends on the order rows meet in, which varies with
-    partitioning and shuffle timing; a decimal sum is exact, so repeated
-    runs give identical values. Inputs are rounded to ``scale`` decimals
-    (money has two).
+    partitioning and shuffle timing. Amounts are rounded to ``scale``
+    decimals (money has two) and summed as 64-bit integers inside generated
+    code; totals up to about 9 x 10^14 are exact, and a larger total fails
+    loudly under ANSI arithmetic instead of wrapping.
     """
-    return F.sum(_c(x).cast(f"decimal({18 + scale},{scale})")).cast("double")
+    factor = float(10 ** scale)
+    return (F.sum(F.round(_c(x) * F.lit(factor)).cast("long")) / F.lit(factor)).cast("double")
 
 
 def exact_avg(x, scale: int = 12) -> Column:
