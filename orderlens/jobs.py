@@ -280,11 +280,11 @@ def riskiest_levels(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
 
 
 def monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return P.monthly_late_rate(build_delivery_dataset(spark, folder))
+    return P.monthly_late_rate(delivery_dataset(spark, folder))
 
 
 def most_frequent_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return P.most_frequent_customer(build_delivery_dataset(spark, folder))
+    return P.most_frequent_customer(delivery_dataset(spark, folder))
 
 
 def _train_part_three_way(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,19 +307,19 @@ def categorical_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, folder: str, test_frac: float = 0.2) -> DataFrame:
-    return SP.with_time_split(build_delivery_dataset(spark, folder), test_frac).select(
+    return SP.with_time_split(delivery_dataset(spark, folder), test_frac).select(
         "order_id", "order_purchase_timestamp", "split"
     )
 
 
 def three_way_split(spark: SparkSession, folder: str, valid_frac: float = 0.2, test_frac: float = 0.2) -> DataFrame:
-    return SP.with_three_way_split(build_delivery_dataset(spark, folder), valid_frac, test_frac).select(
+    return SP.with_three_way_split(delivery_dataset(spark, folder), valid_frac, test_frac).select(
         "order_id", "order_purchase_timestamp", "split"
     )
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return SP.split_summary(SP.with_three_way_split(build_delivery_dataset(spark, folder)))
+    return SP.split_summary(SP.with_three_way_split(delivery_dataset(spark, folder)))
 
 
 # ---------------------------------------------------------------- models

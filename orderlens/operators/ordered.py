@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 SAMPLE_PER_BUCKET = 20
+# Buckets are sized to the data: about this many rows each, at most the
+# shuffle partition count. A bucket is one task's window sort, so this also
+# bounds the rows any single task orders.
+ROWS_PER_BUCKET = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,16 +67,21 @@ def _before(keys: list[SortKey], bound: list[Column]) -> Column:
 def bucket_column(df: DataFrame, order: Sequence, n_buckets: int | None = None, seed: int = 7) -> Column:
     """A deterministic bucket number (0-based, non-decreasing in sort order) for each row.
 
-    Runs one count and one bounded sample to pick boundaries; the sample
-    brought to the driver holds at most ``SAMPLE_PER_BUCKET`` rows per bucket.
+    Runs one count and, when more than one bucket is needed, one bounded
+    sample to pick boundaries; the sample brought to the driver holds at
+    most ``2 x SAMPLE_PER_BUCKET`` rows per bucket. Without ``n_buckets`` the
+    count is about one bucket per ``ROWS_PER_BUCKET`` rows, capped at the
+    shuffle partition count.
     """
     keys = _keys(order)
     spark = df.sparkSession
-    n_target = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if n_target <= 1:
-        return F.lit(0)
     rows = df.count()
-    if rows == 0:
+    if n_buckets:
+        n_target = n_buckets
+    else:
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        n_target = min(cap, -(-rows // ROWS_PER_BUCKET))
+    if n_target <= 1 or rows == 0:
         return F.lit(0)
     want = n_target * SAMPLE_PER_BUCKET
     frac = min(1.0, 2.0 * want / rows)

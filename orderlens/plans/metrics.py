@@ -106,20 +106,29 @@ def classifier_metrics(df: DataFrame, threshold: float | None = None, label: str
     """PR-AUC, ROC-AUC, Brier, F1, threshold and accuracy in one row.
 
     Without a threshold, the best-F1 threshold on the same rows is used.
+    The curve is built once; PR-AUC, ROC-AUC and the best threshold come
+    from one aggregate over it, and the confusion counts and Brier score
+    from one pass over the rows.
     """
+    c = _curve(df, label, score)
+    pr = F.col("tp") / (F.col("tp") + F.col("fp"))
+    f1 = F.when(F.col("tp") == 0, F.lit(0.0)).otherwise(2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("_P")))
+    summary = c.agg(
+        F.sum(F.col("_pos") / F.col("_P") * pr).alias("_ap"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_N") - F.col("fp") + 0.5 * F.col("_neg"))).alias("_w"),
+        F.max("_P").alias("_P"), F.max("_N").alias("_N"),
+        F.max_by(F.col("threshold"), F.struct(f1, -F.col("threshold"))).alias("_best"),
+    ).first()
     if threshold is None:
-        best = best_f1_threshold(df, label, score).first()
-        threshold = None if best is None else best["threshold"]
-    t = F.lit(threshold).cast("double")
-    conf = _confusion(df, t, label, score)
-    return (
-        average_precision(df, label, score).select(
-            "pr_auc", roc_auc(df, label, score).select("roc_auc").scalar().alias("roc_auc"),
-            brier_score(df, label, score).select("brier").scalar().alias("brier"),
-            conf.select("f1").scalar().alias("f1"), conf.select("threshold").scalar().alias("threshold"),
-            conf.select("accuracy").scalar().alias("accuracy"),
-        )
-    )
+        threshold = summary["_best"]
+    p_all, n_all = summary["_P"] or 0, summary["_N"] or 0
+    pr_auc = summary["_ap"] if p_all > 0 else None
+    auc = summary["_w"] / (p_all * n_all) if p_all > 0 and n_all > 0 else None
+    conf = _confusion(df, F.lit(threshold).cast("double"), label, score).first()
+    brier = brier_score(df, label, score).first()["brier"]
+    schema = "pr_auc double, roc_auc double, brier double, f1 double, threshold double, accuracy double"
+    values = [(pr_auc, auc, brier, conf["f1"], None if threshold is None else float(threshold), conf["accuracy"])]
+    return df.sparkSession.createDataFrame(values, schema)
 
 
 def operating_threshold(df: DataFrame, label: str = LABEL, score: str = SCORE) -> DataFrame:

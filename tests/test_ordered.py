@@ -18,7 +18,7 @@ def _rows(n=2000, seed=3):
 
 def test_positions_and_running_sums_match_a_sort(spark):
     df = spark.createDataFrame(_rows(), "g string, i long, v double, y int").repartition(5)
-    out = with_running_totals(df, ["g", ("i", "desc")], {"cv": df.v, "cy": df.y}, total="n").toPandas()
+    out = with_running_totals(df, ["g", ("i", "desc")], {"cv": df.v, "cy": df.y}, total="n", n_buckets=4).toPandas()
     out = out.sort_values(["g", "i"], ascending=[True, False]).reset_index(drop=True)
     assert (out["_pos"].to_numpy() == np.arange(len(out))).all()
     assert np.allclose(out["cv"], np.cumsum(out["v"])) and (out["cy"] == np.cumsum(out["y"])).all()
