@@ -406,13 +406,19 @@ def score_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_customer_top_risk(spark: SparkSession, folder: str, customer_unique_id: str | None = None,
                             top_k: int = 5) -> DataFrame:
-    """One person's riskiest delivered orders; by default the person with the most delivered orders."""
+    """One person's riskiest delivered orders; by default the person with the most delivered orders.
+
+    Only that person's orders, lines and payments are built into features.
+    """
     if top_k < 1:
         raise ValueError(f"top_k must be at least 1, got {top_k}")
-    data = delivery_dataset(spark, folder)
+    t = _t(spark, folder, MODEL_TABLES)
     if customer_unique_id is None:
-        row = P.most_frequent_customer(data, min_orders=1).first()
+        labelled = FE.late_label(t.shop_orders).join(
+            t.order_customers.select("customer_id", "customer_unique_id"), "customer_id", "left")
+        row = P.most_frequent_customer(labelled, min_orders=1).first()
         customer_unique_id = "" if row is None else row["customer_unique_id"]
+    data = FE.build_delivery_dataset(FE.restrict_to_person(t, customer_unique_id))
     return WF.customer_top_risk(production_bundle(spark, folder), data, customer_unique_id, top_k)
 
 

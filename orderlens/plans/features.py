@@ -326,3 +326,22 @@ def build_exploration_dataset(t: TableBundle) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in EXPLORATION_NUMERIC],
         *EXPLORATION_CATEGORICAL,
     )
+
+
+def restrict_to_person(t: TableBundle, customer_unique_id: str) -> TableBundle:
+    """The tables cut down to one person's orders, for scoring that person alone.
+
+    The person's customer ids and order ids are small sets, so the order,
+    line and payment tables are filtered with broadcast semi-joins; the
+    feature build then touches only those orders.
+    """
+    customers = t.order_customers.where(F.col("customer_unique_id").cast("string") == F.lit(str(customer_unique_id)))
+    orders = t.shop_orders.join(F.broadcast(customers.select("customer_id").distinct()), "customer_id", "left_semi")
+    keys = F.broadcast(orders.select("order_id").distinct())
+    return TableBundle(
+        shop_orders=orders, order_customers=customers,
+        order_items=t.order_items.join(keys, "order_id", "left_semi"),
+        order_payments=t.order_payments.join(keys, "order_id", "left_semi"),
+        order_reviews=t.order_reviews, products=t.products, sellers=t.sellers, geolocation=t.geolocation,
+        category_translation=t.category_translation,
+    )

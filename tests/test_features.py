@@ -104,3 +104,14 @@ def test_exploration_table_categories_and_ship_by_spread(spark):
     assert row["n_unique_shipping_limits"] == 2 and row["n_product_categories"] == 1
     assert row["primary_product_category"] == "toys"
     assert "order_id" not in FE.build_exploration_dataset(t).columns
+
+
+def test_restricting_to_one_person_keeps_that_persons_rows(spark, sf001):
+    from orderlens.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    full = FE.build_delivery_dataset(t)
+    person = full.groupBy("customer_unique_id").count().orderBy(F.desc("count"), "customer_unique_id").first()[0]
+    expected = sorted(map(tuple, full.where(F.col("customer_unique_id") == person).collect()))
+    got = sorted(map(tuple, FE.build_delivery_dataset(FE.restrict_to_person(t, person)).collect()))
+    assert got == expected and len(got) >= 1
