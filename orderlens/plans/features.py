@@ -2,11 +2,11 @@
 
 Line and payment tables are reduced to one row per order *before* they are
 joined to orders, so every join below is one-to-one on its key. Small
-dimension tables (postcode centroids, category names) are broadcast because
-their size is bounded by the postcode system and the category catalogue;
-sellers and products are left to adaptive execution, which broadcasts them
-only when the measured shuffle output is small and otherwise splits skewed
-seller keys in a sort-merge join.
+dimension tables (postcode centroids, category names) are bounded by the
+postcode system and the category catalogue; they are broadcast after a row
+count confirms the bound. Sellers and products are left to adaptive
+execution, which broadcasts them only when the measured shuffle output is
+small and otherwise splits skewed seller keys in a sort-merge join.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from orderlens.schemas import (
     ID_COLUMNS,
     NUMERIC_FEATURES,
 )
+from orderlens.session import broadcast_if_small
 from orderlens.sources.tables import TableBundle
 
 DELIVERED = "delivered"
@@ -78,9 +79,7 @@ def product_categories(products: DataFrame, translation: DataFrame, fallback: st
     When a product's category has no translation the fallback label is used,
     or with ``fallback=None`` the untranslated name. A NULL name never matches.
     """
-    names = F.broadcast(
-        translation.select("product_category_name", "product_category_name_english")
-    )
+    names = broadcast_if_small(translation.select("product_category_name", "product_category_name_english"))
     joined = products.join(names, "product_category_name", "left")
     english = F.col("product_category_name_english")
     other = F.lit(fallback) if fallback is not None else F.col("product_category_name")
@@ -246,7 +245,7 @@ def _attach_geo(orders: DataFrame, customers: DataFrame, sellers: DataFrame, cen
     ]
     if keep_cities:
         sell_cols.append("seller_city")
-    cent = F.broadcast(centroids)
+    cent = broadcast_if_small(centroids)
     c_cent = cent.select(
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng"),
@@ -331,13 +330,15 @@ def build_exploration_dataset(t: TableBundle) -> DataFrame:
 def restrict_to_person(t: TableBundle, customer_unique_id: str) -> TableBundle:
     """The tables cut down to one person's orders, for scoring that person alone.
 
-    The person's customer ids and order ids are small sets, so the order,
-    line and payment tables are filtered with broadcast semi-joins; the
-    feature build then touches only those orders.
+    The person's customer ids and order ids are usually small sets, so the
+    order, line and payment tables are filtered with broadcast semi-joins
+    once a row count confirms the sets are small (a reseller account may not
+    be); the feature build then touches only those orders.
     """
     customers = t.order_customers.where(F.col("customer_unique_id").cast("string") == F.lit(str(customer_unique_id)))
-    orders = t.shop_orders.join(F.broadcast(customers.select("customer_id").distinct()), "customer_id", "left_semi")
-    keys = F.broadcast(orders.select("order_id").distinct())
+    orders = t.shop_orders.join(broadcast_if_small(customers.select("customer_id").distinct()), "customer_id",
+                                "left_semi")
+    keys = broadcast_if_small(orders.select("order_id").distinct())
     return TableBundle(
         shop_orders=orders, order_customers=customers,
         order_items=t.order_items.join(keys, "order_id", "left_semi"),

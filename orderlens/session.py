@@ -115,3 +115,20 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Used for dimension tables whose size is bounded by their domain (postcode
+    prefixes, category names): the count confirms the bound on the actual
+    data, and beyond it the join is left to adaptive execution, which picks
+    a shuffle join and splits skewed keys.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
