@@ -325,7 +325,7 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 # Trees per boosted model in these entry points. The library defaults are the
-# reference settings (500, or 300 for the histogram candidate); a session can
+# production settings (500, or 300 for the histogram candidate); a session can
 # ask for them with spark.orderlens.gbt.trees=500. MLlib spends about half a
 # second of job latency per tree, so the default here keeps a training run to
 # well under a minute.

@@ -1,7 +1,7 @@
 """Learner settings and class weights.
 
 ``GBTSettings`` carries the boosting parameters; the named presets keep the
-reference settings of each candidate as defaults. MLlib grows depth-wise,
+standard settings of each candidate as defaults. MLlib grows depth-wise,
 first-order trees and samples features per node, so these promise the same
 interface and comparable ranking, not identical scores to other boosting
 libraries.

@@ -1,8 +1,8 @@
-"""Whole-notebook reports as one long table of headline figures.
+"""Whole-analysis reports as one long table of headline figures.
 
 Each report composes the individual jobs and returns rows
-(section, item, value): the numbers a reader of the descriptive or the
-profiling notebook looks at, each computed by the job that owns it.
+(section, item, value): the headline numbers of the descriptive and the
+profiling analyses, each computed by the job that owns it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Feature tables on hand-built orders, including the reference's three-order example."""
+"""Feature tables on hand-built orders, including a three-order example with worked values."""
 
 from datetime import datetime as dt
 
