@@ -27,6 +27,10 @@ class GBTSettings:
     feature_fraction: float = 0.8
     max_bins: int = 32
     seed: int = 42
+    # Iterations between checkpoints of the boosting state (to the session's
+    # checkpoint folder): bounds the lineage a lost executor replays while
+    # keeping the write cost small.
+    checkpoint_interval: int = 25
 
     def with_trees(self, trees: int) -> "GBTSettings":
         return replace(self, trees=trees)
@@ -36,7 +40,7 @@ class GBTSettings:
             featuresCol=features, labelCol=label, maxIter=self.trees, stepSize=self.learning_rate,
             maxDepth=self.max_depth, subsamplingRate=self.subsample,
             featureSubsetStrategy=str(self.feature_fraction), maxBins=self.max_bins, seed=self.seed,
-            lossType="logistic",
+            lossType="logistic", checkpointInterval=self.checkpoint_interval,
         )
         if weight:
             gbt.setWeightCol(weight)
