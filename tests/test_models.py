@@ -153,3 +153,15 @@ def test_logistic_matches_newton_solution(spark):
         hess = (xb * (w * p * (1 - p))[:, None]).T @ xb + np.diag([1, 1, 0])
         beta -= np.linalg.solve(hess, grad)
     assert np.allclose(list(model.coefficients) + [model.intercept], beta, atol=1e-4)
+
+
+def test_load_or_train_rejects_a_foreign_folder_and_leaves_it(spark, sf001, tmp_path):
+    from orderlens import jobs
+
+    junk = tmp_path / "not-a-bundle"
+    junk.mkdir()
+    (junk / "notes.txt").write_text("kept")
+    for retrain in (False, True):
+        with pytest.raises(ValueError, match="not a model bundle"):
+            jobs.load_or_train_bundle(spark, sf001, str(junk), retrain=retrain)
+    assert (junk / "notes.txt").read_text() == "kept" and sorted(p.name for p in junk.iterdir()) == ["notes.txt"]
