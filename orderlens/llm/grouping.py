@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from orderlens.session import materialize
 
 
+def content_sample(table: DataFrame, column: str, rows: int) -> DataFrame:
+    """About ``rows`` distinct non-null values of a text column, chosen by their hash, twice as many at most.
+
+    The choice depends on nothing but the values and the number of rows, and
+    copies are dropped in each task, so little is moved however large the table is.
+    """
+    share = int((1 << 30) * min(1.0, rows / max(1, table.count())))
+    found = table.where(F.col(column).isNotNull()).select(F.col(column).alias("text"), F.xxhash64(column).alias("h"))
+    return found.where(F.pmod("h", F.lit(1 << 30)) < share).dropDuplicates(["h"]).limit(2 * rows)
+
+
 def whole_groups(
     frames: Iterable[pd.DataFrame], keys: list[str], rows: int
 ) -> Iterator[pd.DataFrame]:

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.grouping import content_sample
+
 #: Elements whose text is never shown as text.
 UNSEEN = frozenset("script style title textarea noscript template svg iframe object select option button canvas audio video".split())
 #: Elements that do not break a block.
@@ -211,18 +213,15 @@ def main_text(html: str, weights: list[float]) -> str:
 def fit_weights(pages: DataFrame, html_col: str = "html", sample_pages: int = 1000) -> list[float]:
     """Learn from blocks whose elements say what they are how content looks when they do not.
 
-    Logistic regression on the blocks of at most ``sample_pages`` pages,
-    those whose content hashes lowest. Both kinds of block weigh the same.
+    Logistic regression on the blocks of about ``sample_pages`` pages, the
+    first 200 of each. Both kinds of block weigh the same.
     """
-    hashed = pages.where(F.col(html_col).isNotNull()).select(F.xxhash64(html_col).alias("h"), F.col(html_col).alias("html"))
-    lowest = hashed.select("h").distinct().orderBy("h").limit(sample_pages).agg(F.max("h")).first()[0]
-
     def measure(texts: pa.Array) -> pa.Array:
         rows = [[[*b.features, float(b.place > 0)] for b in blocks(t) if b.place][:200] for t in texts.to_pylist()]
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
-    sample = hashed.where(F.col("h") <= lowest).dropDuplicates(["h"]) if lowest is not None else hashed.limit(0)
-    found = [x for r in sample.select(F.arrow_udf(measure, "array<array<double>>")("html").alias("x")).collect() for x in r.x]
+    sample = content_sample(pages, html_col, sample_pages)
+    found = [x for r in sample.select(F.arrow_udf(measure, "array<array<double>>")("text").alias("x")).collect() for x in r.x]
     table = np.array(sorted(found)).reshape(-1, 7)
     x, y = table[:, :-1], table[:, -1]
     weights = np.array([-1.0, 1.5, -3.0, 1.0, 1.0, 0.5])

@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.grouping import content_sample
 from orderlens.session import new_run_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -139,13 +140,13 @@ def write_pages(
     Of rows with the same payload of at least ``least_bytes`` bytes, the one
     with the largest id is stored and the others refer to it; rows that share
     that id are all stored, and so are equal payloads without any id. Null
-    payloads are empty. The dictionary is trained on at most ``sample_pages``
+    payloads are empty. The dictionary is trained on about ``sample_pages``
     pages. Each task writes its own files through Spark, so a repeated task
     leaves no part behind.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
-    sample = pages.select(F.substring(html, 1, 16 << 10).alias("t"), F.xxhash64(html_col).alias("h")).where("t <> ''")
-    samples = [r.t.encode() for r in sample.orderBy("h").limit(sample_pages).collect()]
+    sample = content_sample(pages, html_col, sample_pages).select(F.substring("text", 1, 16 << 10).alias("text"))
+    samples = sorted(r.text.encode() for r in sample.where("text <> ''").collect())
     dictionary = train_dictionary(samples)
     rows = pages.select(
         F.col(id_col).cast("string").alias("page"), F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"),
