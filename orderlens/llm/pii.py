@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.grouping import content_sample
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 Span = tuple[str, int, int]
@@ -210,17 +212,16 @@ def personal_data(text: Column, field: dict) -> Column:
 
 
 def personal_data_report(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_docs: int = 2000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_docs: int = 5000
 ) -> DataFrame:
     """Personal data of every document.
 
     One row per input row: counts of pattern matches by kind, the SHA-256 of
     their spans, and all spans (pattern matches and linked mentions) as
     ``kind:start:end`` by kind and start. Null and empty texts have none. The
-    field is fitted on at most ``fit_docs`` texts, those whose content hashes
-    lowest; every text is searched in full. Other columns are ignored.
+    field is fitted on about ``fit_docs`` texts; every text is searched in
+    full. Other columns are ignored.
     """
-    sample = docs.where(F.col(text_col).rlike("[0-9]{3}")).select(F.xxhash64(text_col).alias("h"), F.col(text_col).alias("t"))
-    texts = [r.t for r in sample.orderBy("h").limit(fit_docs).collect()]
+    texts = sorted(r.text for r in content_sample(docs, text_col, fit_docs).where(F.col("text").rlike("[0-9]{3}")).collect())
     found = docs.select(F.col(id_col), personal_data(F.col(text_col), fit_field(texts)).alias("found"))
     return found.select(id_col, "found.*")
