@@ -6,11 +6,13 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: Stretches that are encoded one by one; no merge crosses their borders. Plain words come first as most are.
 _STRETCHES = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct words and stretches whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct stretches in one generation of those whose ids a worker remembers.
+REMEMBERED = 300_000
 #: A space that may belong to a longer run of white space.
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -50,12 +52,15 @@ class Codec:
         self.strings = np.frombuffer(b"".join(strings), np.uint8)
         self.first = [vocab[c] for c in symbols]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"])
-        # Pair of ids -> rank and merged id, both packed into one number.
-        self.merges = {vocab[a] << 32 | vocab[b]: rank << 32 | vocab[a + b] for rank, (a, b) in enumerate(pairs)}
+        pairs = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        # Both ids of a pair, packed into one number -> rank.
+        self.rank = {a << 20 | b: rank for rank, (a, b, _) in enumerate(pairs)}
+        self.merged = [new for _, _, new in pairs]
         self.stretches = regex.compile(_STRETCHES)
         special = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("|".join(map(re.escape, special))) if special else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, stretch: bytes) -> list[int]:
         """Ids of one stretch.
@@ -64,47 +69,64 @@ class Codec:
         that can merge, by rank and then place. An entry is stale, and
         skipped, if its place no longer holds the pair of that rank.
         """
-        ids = [self.first[b] for b in stretch]
-        n, rank_of = len(ids), self.merges.get
-        queue = [found * n + i for i in range(n - 1) if (found := rank_of(ids[i] << 32 | ids[i + 1])) is not None]
+        first, rank_of, merged = self.first, self.rank.get, self.merged
+        ids = [first[b] for b in stretch]
+        n, i, left, queue = len(ids), 0, ids[0] << 20, []
+        for right in ids[1:]:
+            if (rank := rank_of(left | right)) is not None:
+                queue.append(rank * n + i)
+            i += 1
+            left = right << 20
         if not queue:
             return ids
         heapify(queue)
         following, previous = list(range(1, n + 1)), list(range(-1, n - 1))
         ids.append(-1)
         while queue:
-            found, i = divmod(heappop(queue), n)
+            entry = heappop(queue)
+            i = entry % n
             j = following[i]
-            if ids[i] < 0 or ids[j] < 0 or rank_of(ids[i] << 32 | ids[j]) != found:
+            if ids[i] < 0 or ids[j] < 0 or rank_of(ids[i] << 20 | ids[j]) != entry // n:
                 continue
-            ids[i] = new = found & 0xFFFFFFFF
+            ids[i] = new = merged[entry // n]
             ids[j] = -1
             following[i] = after = following[j]
             if after < n:
                 previous[after] = i
-                if (found := rank_of(new << 32 | ids[after])) is not None:
-                    heappush(queue, found * n + i)
+                if (rank := rank_of(new << 20 | ids[after])) is not None:
+                    heappush(queue, rank * n + i)
             before = previous[i]
-            if before >= 0 and (found := rank_of(ids[before] << 32 | new)) is not None:
-                heappush(queue, found * n + before)
+            if before >= 0 and (rank := rank_of(ids[before] << 20 | new)) is not None:
+                heappush(queue, rank * n + before)
         return [i for i in ids if i >= 0]
 
-    def _remember(self, text: str, packed: bytes) -> bytes:
-        if len(text) <= 64:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[text] = packed
+    def _stretch(self, stretch: str) -> bytes:
+        """Packed ids of one stretch.
+
+        Remembered stretches form two generations. When the younger is full
+        the older is dropped, so frequent ones stay and memory is bounded.
+        """
+        if (packed := self.known.get(stretch)) is None:
+            if (packed := self.older.get(stretch)) is None:
+                packed = array("I", self.merge(stretch.encode("utf-8", "replace"))).tobytes()
+            if len(stretch) <= 64:
+                if len(self.known) >= REMEMBERED:
+                    self.older, self.known = self.known, {}
+                self.known[stretch] = packed
         return packed
 
     def _part(self, text: str) -> bytes:
         """Packed ids of a text without special tokens, stretch by stretch."""
-        out = self.stretches.findall(text)
-        for i, stretch in enumerate(out):
-            if (packed := self.known.get(stretch)) is None:
-                ids = self.merge(stretch.encode("utf-8", "replace"))
-                packed = self._remember(stretch, np.array(ids, "<u4").tobytes())
-            out[i] = packed
-        return b"".join(out)
+        return b"".join(map(self._stretch, self.stretches.findall(text)))
+
+    def _word(self, word: str) -> bytes:
+        """Packed ids of a word with the space before it; letters, and one mark behind them, need no search."""
+        body = word[1:] if word[:1] == " " else word
+        if body.isalpha():
+            return self._stretch(word)
+        if body[:-1].isalpha() and body[-1] in ".,":
+            return self._stretch(word[:-1]) + self._stretch(word[-1])
+        return self._part(word)
 
     def _packed(self, text: str) -> bytes:
         """Packed ids of a text without special tokens.
@@ -118,8 +140,7 @@ class Codec:
         out = list(map(self.known.get, words))
         for i, packed in enumerate(out):
             if packed is None:
-                packed = self._part(words[i])
-                out[i] = packed if "\n" in words[i] else self._remember(words[i], packed)
+                out[i] = self._word(words[i])
         return b"".join(out)
 
     def encode(self, text: str) -> np.ndarray:
@@ -168,7 +189,8 @@ def decode_ids(docs: DataFrame, ids_col: str = "ids", text_col: str = "text", vo
 
     def texts(ids: pa.Array) -> pa.Array:
         codec = load_codec(SparkFiles.get(name))
-        return pa.array([codec.decode(np.array(i or [], np.int64)) for i in ids.to_pylist()], pa.string())
+        flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        return pa.array([codec.decode(part) for part in np.split(flat, ends)[:-1]], pa.string())
 
     return docs.withColumn(text_col, F.arrow_udf(texts, "string")(ids_col))
 

@@ -142,6 +142,8 @@ def fit_references(
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.substring(text_col, 1, 2 * share).alias("text"), F.xxhash64(id_col).alias("h")
     )
+    sizes = docs.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(16 * sample_docs) / F.count("*")).alias("share"))
+    rows = rows.join(sizes, "lang").where(F.pmod("h", F.lit(1 << 30)) / (1 << 30) < F.col("share")).drop("share")
     order = Window.partitionBy("lang").orderBy("h", "text")
     chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
     found: dict[str, str] = {}
