@@ -357,9 +357,10 @@ def load_or_train_bundle(spark: SparkSession, folder: str, path: str | None = No
     A path holding something other than a bundle is an error and is left untouched.
     """
     path = path or default_bundle_path(spark, folder)
-    if not retrain and path_exists(spark, path):
+    started = path_exists(spark, path) and not B.is_unfinished(spark, path)
+    if not retrain and started:
         return B.load_bundle(spark, path), "loaded"
-    if path_exists(spark, path) and not B.is_bundle(spark, path):
+    if started and not B.is_bundle(spark, path):
         raise ValueError(f"{path} exists and is not a model bundle; nothing was overwritten")
     bundle = TR.train_risk_model(delivery_dataset(spark, folder), _settings(spark))
     bundle.save(spark, path)

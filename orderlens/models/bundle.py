@@ -9,6 +9,7 @@ a folder of MLlib model folders and a JSON manifest.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
@@ -21,7 +22,8 @@ from orderlens.models.preprocessing import PreprocessorModel
 from orderlens.session import is_directory, list_names, path_exists, read_text, write_text
 
 KIND = "orderlens-risk-bundle"
-VERSION = 1
+VERSION = 2
+SAVED = "saved-"
 RISK = "late_delivery_risk"
 
 
@@ -77,18 +79,25 @@ class RiskBundle:
     # ------------------------------------------------------------ persistence
 
     def save(self, spark: SparkSession, path: str) -> str:
-        """Write the bundle to ``path`` (parent folders created, an older bundle replaced)."""
+        """Write the bundle to ``path`` (parent folders created, an older bundle replaced).
+
+        The models go to a folder of their own under ``path`` and the
+        manifest, written last, points there. A save that stops halfway
+        leaves the older bundle in force, or no bundle.
+        """
         path = path.rstrip("/")
-        if path_exists(spark, path) and not is_bundle(spark, path):
+        if path_exists(spark, path) and not (is_bundle(spark, path) or is_unfinished(spark, path)):
             raise ValueError(f"{path} exists and is not a model bundle; nothing was overwritten")
+        folder = f"{SAVED}{uuid.uuid4().hex[:12]}"
         for i, m in enumerate(self.members):
-            m.model.write().overwrite().save(f"{path}/member_{i}/model")
-            write_text(spark, f"{path}/member_{i}/prep.json", m.prep.to_json())
+            base = f"{path}/{folder}/member_{i}"
+            m.model.write().save(f"{base}/model")
+            write_text(spark, f"{base}/prep.json", m.prep.to_json())
             if m.calibrator is not None:
-                m.calibrator.write().overwrite().save(f"{path}/member_{i}/calibrator")
+                m.calibrator.write().save(f"{base}/calibrator")
         manifest = {
             "kind": KIND, "version": VERSION, "model_name": self.model_name, "threshold": self.threshold,
-            "calibrated": self.calibrated, "members": len(self.members),
+            "calibrated": self.calibrated, "members": len(self.members), "folder": folder,
             "learner": type(self.members[0].model).__name__, "info": self.info,
         }
         write_text(spark, f"{path}/manifest.json", json.dumps(manifest, sort_keys=True))
@@ -105,6 +114,12 @@ def is_bundle(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds nothing but what a bundle's first save left when it stopped halfway."""
+    names = list_names(spark, path) if is_directory(spark, path) else []
+    return bool(names) and all(name.startswith(SAVED) for name in names)
+
+
 def load_bundle(spark: SparkSession, path: str) -> RiskBundle:
     """Read a bundle written by :meth:`RiskBundle.save`; anything else is an error naming the path."""
     path = path.rstrip("/")
@@ -115,7 +130,7 @@ def load_bundle(spark: SparkSession, path: str) -> RiskBundle:
                "LogisticRegressionModel": LogisticRegressionModel}[meta["learner"]]
     members = []
     for i in range(int(meta["members"])):
-        base = f"{path}/member_{i}"
+        base = f"{path}/{meta['folder']}/member_{i}"
         prep = PreprocessorModel.from_json(read_text(spark, f"{base}/prep.json"))
         model = learner.load(f"{base}/model")
         cal = IsotonicRegressionModel.load(f"{base}/calibrator") if "calibrator" in list_names(spark, base) else None

@@ -88,7 +88,7 @@ def bucket_column(df: DataFrame, order: Sequence, n_buckets: int | None = None,
     types = {f.name: f.dataType for f in df.schema.fields}
     sample = (
         df.select(*[F.col(k.column).cast("string").alias(k.column) for k in keys] + [F.col(k.column).alias(f"_o{i}") for i, k in enumerate(keys)])
-        .sample(fraction=frac, seed=seed).limit(2 * want)
+        .sample(fraction=frac, seed=seed)
         .orderBy(*[(F.col(f"_o{i}").desc() if k.descending else F.col(f"_o{i}").asc()) for i, k in enumerate(keys)])
         .select(*[k.column for k in keys]).collect()
     )

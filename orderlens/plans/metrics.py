@@ -72,7 +72,7 @@ def roc_auc(df: DataFrame, label: str = LABEL, score: str = SCORE) -> DataFrame:
     c = _curve(df, label, score)
     wins = F.col("_pos").cast("double") * (F.col("_N") - F.col("fp") + 0.5 * F.col("_neg"))
     return c.agg(F.sum(wins).alias("_w"), F.max("_P").alias("_P"), F.max("_N").alias("_N")).select(
-        F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_w") / (F.col("_P") * F.col("_N"))).alias("roc_auc")
+        F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_w") / F.col("_P") / F.col("_N")).alias("roc_auc")
     )
 
 
@@ -114,7 +114,7 @@ def classifier_metrics(df: DataFrame, threshold: float | None = None, label: str
     pr = F.col("tp") / (F.col("tp") + F.col("fp"))
     f1 = F.when(F.col("tp") == 0, F.lit(0.0)).otherwise(2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("_P")))
     summary = c.agg(
-        F.sum(F.col("_pos") / F.col("_P") * pr).alias("_ap"),
+        F.sum(F.when(F.col("_P") > 0, F.col("_pos") / F.col("_P") * pr)).alias("_ap"),
         F.sum(F.col("_pos").cast("double") * (F.col("_N") - F.col("fp") + 0.5 * F.col("_neg"))).alias("_w"),
         F.max("_P").alias("_P"), F.max("_N").alias("_N"),
         F.max_by(F.col("threshold"), F.struct(f1, -F.col("threshold"))).alias("_best"),

@@ -297,6 +297,8 @@ def cramers_v(df: DataFrame, columns: Sequence[str], target: str = TARGET) -> Da
     non-empty cells, which needs no zero-filled table.
     """
     cells = _long_levels(df, columns, target).groupBy("feature", "level", target).agg(F.count(F.lit(1)).alias("_o"))
+    # Products of counts leave the range of 64-bit integers from about 3 billion rows a cell.
+    cells = cells.withColumn("_o", F.col("_o").cast("double"))
     # Windows over the contingency cells: bounded by levels x classes.
     by_level = Window.partitionBy("feature", "level")
     by_class = Window.partitionBy("feature", target)

@@ -56,13 +56,17 @@ def _typed(col: Column, dtype: T.DataType, from_text: bool) -> Column:
     return col.cast(dtype)
 
 
+#: Tables whose text fields may hold line breaks. Spark cannot split their CSV files; it splits all others.
+WITH_LINE_BREAKS = frozenset(("order_reviews",))
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table and cast it to its declared schema."""
     schema = TABLE_SCHEMAS[name]
     is_csv = path.endswith(".csv") or _folder_of_csv(spark, path)
     if is_csv:
         raw = (
-            spark.read.option("header", True).option("multiLine", True)
+            spark.read.option("header", True).option("multiLine", name in WITH_LINE_BREAKS)
             .option("escape", '"').option("inferSchema", False).csv(path)
         )
     else:

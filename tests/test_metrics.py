@@ -81,3 +81,8 @@ def test_calibration_bins_are_quantile_based(spark):
     rows = M.calibration_curve(df).collect()
     assert sum(r["n"] for r in rows) == 6
     assert M.calibration_curve(_df(spark, [0, 1], [0.5, 0.5])).count() == 0
+
+
+def test_rows_without_a_late_one(spark):
+    row = M.classifier_metrics(_df(spark, [0, 0, 0], [0.1, 0.4, 0.9]), 0.5).first()
+    assert row.pr_auc is None and row.roc_auc is None and row.f1 == 0 and row.accuracy == pytest.approx(2 / 3)

@@ -1,5 +1,6 @@
 """Preprocessing, training, calibration, persistence and scoring."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -165,3 +166,36 @@ def test_load_or_train_rejects_a_foreign_folder_and_leaves_it(spark, sf001, tmp_
         with pytest.raises(ValueError, match="not a model bundle"):
             jobs.load_or_train_bundle(spark, sf001, str(junk), retrain=retrain)
     assert (junk / "notes.txt").read_text() == "kept" and sorted(p.name for p in junk.iterdir()) == ["notes.txt"]
+
+
+def test_saved_bundle_replaces_all_of_an_older_one(spark, tmp_path):
+    data = synthetic(spark)
+    calibrated = TR.train_risk_model(data, QUICK)
+    assert any(m.calibrator is not None for m in calibrated.members)
+    path = calibrated.save(spark, str(tmp_path / "bundle"))
+    plain = replace(calibrated, calibrated=False, members=[replace(m, calibrator=None) for m in calibrated.members])
+    plain.save(spark, path)
+    loaded = B.load_bundle(spark, path)
+    before, after = (sorted(r.risk for r in b.score(data, "risk", None).collect()) for b in (plain, loaded))
+    assert all(m.calibrator is None for m in loaded.members) and before == after
+
+
+def test_unfinished_save_is_trained_again(spark, sf001, tmp_path, monkeypatch):
+    from orderlens import jobs
+
+    path, write = str(tmp_path / "bundle"), B.write_text
+
+    def stop_at_manifest(spark, name, text):
+        if name.endswith("manifest.json"):
+            raise RuntimeError("stopped")
+        write(spark, name, text)
+
+    spark.conf.set("spark.orderlens.gbt.trees", "2")
+    try:
+        with monkeypatch.context() as stopped:
+            stopped.setattr(B, "write_text", stop_at_manifest)
+            with pytest.raises(RuntimeError, match="stopped"):
+                jobs.load_or_train_bundle(spark, sf001, path)
+        assert [jobs.load_or_train_bundle(spark, sf001, path)[1] for _ in range(2)] == ["trained", "loaded"]
+    finally:
+        spark.conf.unset("spark.orderlens.gbt.trees")
