@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import broadcast_if_small
+
 UNKNOWN = "und"
 #: Longest stretch parsed in one go; longer texts are parsed stretch by stretch, in full.
 STRETCH = 2048
@@ -143,7 +145,7 @@ def fit_references(
         F.col(lang_col).alias("lang"), F.substring(text_col, 1, 2 * share).alias("text"), F.xxhash64(id_col).alias("h")
     )
     sizes = docs.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(16 * sample_docs) / F.count("*")).alias("share"))
-    rows = rows.join(sizes, "lang").where(F.pmod("h", F.lit(1 << 30)) / (1 << 30) < F.col("share")).drop("share")
+    rows = rows.join(broadcast_if_small(sizes), "lang").where(F.pmod("h", F.lit(1 << 30)) / (1 << 30) < F.col("share")).drop("share")
     order = Window.partitionBy("lang").orderBy("h", "text")
     chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
     found: dict[str, str] = {}
