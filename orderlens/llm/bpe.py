@@ -7,6 +7,8 @@ import json
 import os
 import re
 from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -20,10 +22,18 @@ from pyspark.sql import functions as F
 
 #: Stretches that are encoded one by one; no merge crosses their borders. Plain words come first as most are.
 _STRETCHES = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct stretches in one generation of those whose ids a worker remembers.
+#: Words in one generation of those whose ids a worker remembers.
 REMEMBERED = 300_000
+#: Characters of text whose words are looked up together; longer texts are cut between words.
+AT_ONCE = 4_000_000
+#: Stretches of at most so many bytes are merged side by side, each class of lengths on its own.
+SHORT = (8, 12, 16, 24, 40)
+#: Rank of a pair that does not merge.
+_NEVER = np.int32(2**31 - 1)
 #: A space that may belong to a longer run of white space.
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+#: A space that opens a stretch whatever stands around it.
+_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_symbols() -> list[str]:
@@ -56,6 +66,9 @@ class Codec:
         # Both ids of a pair, packed into one number -> rank.
         self.rank = {a << 20 | b: rank for rank, (a, b, _) in enumerate(pairs)}
         self.merged = [new for _, _, new in pairs]
+        by_pair = sorted(self.rank.items())
+        self.pairs = np.array([pair for pair, _ in by_pair] + [2**62])
+        self.ranks = np.array([rank for _, rank in by_pair] + [_NEVER], np.int32)
         self.stretches = regex.compile(_STRETCHES)
         special = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("|".join(map(re.escape, special))) if special else None
@@ -100,57 +113,137 @@ class Codec:
                 heappush(queue, rank * n + before)
         return [i for i in ids if i >= 0]
 
-    def _stretch(self, stretch: str) -> bytes:
-        """Packed ids of one stretch.
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left.astype(np.int64) << 20 | right
+        place = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[place] == pair, self.ranks[place], _NEVER)
 
-        Remembered stretches form two generations. When the younger is full
-        the older is dropped, so frequent ones stay and memory is bounded.
+    def merge_short(self, stretches: list[bytes], width: int) -> list[bytes]:
+        """Packed ids of many stretches of at most ``width`` bytes, by the steps of :meth:`merge` side by side.
+
+        Each row is one stretch with its linked list and its queue, in which
+        the entry of a pair stands at the pair's place. Every step takes the
+        first entry of lowest rank from each queue. An entry is stale, and
+        skipped, if the symbol at its place has been merged into another. The
+        last column is no symbol and ends the lists on both sides.
         """
-        if (packed := self.known.get(stretch)) is None:
-            if (packed := self.older.get(stretch)) is None:
-                packed = array("I", self.merge(stretch.encode("utf-8", "replace"))).tobytes()
-            if len(stretch) <= 64:
-                if len(self.known) >= REMEMBERED:
-                    self.older, self.known = self.known, {}
-                self.known[stretch] = packed
-        return packed
-
-    def _part(self, text: str) -> bytes:
-        """Packed ids of a text without special tokens, stretch by stretch."""
-        return b"".join(map(self._stretch, self.stretches.findall(text)))
-
-    def _word(self, word: str) -> bytes:
-        """Packed ids of a word with the space before it; letters, and one mark behind them, need no search."""
-        body = word[1:] if word[:1] == " " else word
-        if body.isalpha():
-            return self._stretch(word)
-        if body[:-1].isalpha() and body[-1] in ".,":
-            return self._stretch(word[:-1]) + self._stretch(word[-1])
-        return self._part(word)
-
-    def _packed(self, text: str) -> bytes:
-        """Packed ids of a text without special tokens.
+        raw = np.array(stretches, f"S{width}").view(np.uint8).reshape(-1, width)
+        size = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        ids = np.full((len(raw), width + 1), -1, np.int32)
+        ids[:, :width] = np.where(np.arange(width) < size[:, None], np.array(self.first, np.int32)[raw], -1)
+        following = np.tile(np.arange(1, width + 2, dtype=np.int8), (len(raw), 1))
+        previous = following - np.int8(2)
+        queue = np.full(ids.shape, _NEVER)
+        queue[:, :width] = self._ranks(ids[:, :-1], ids[:, 1:])
+        merged, row = np.array(self.merged, np.int32), np.arange(len(raw))
+        while len(row):
+            i = queue[row].argmin(1)
+            rank = queue[row, i]
+            queue[row, i] = _NEVER
+            row, i, rank = (x[rank < _NEVER] for x in (row, i, rank))
+            fresh = ids[row, i] >= 0
+            at, i, new = row[fresh], i[fresh], merged[rank[fresh]]
+            j = following[at, i]
+            after, before = following[at, j], previous[at, i]
+            ids[at, i], ids[at, j] = new, -1
+            following[at, i], previous[at, after] = after, i
+            queue[at, i] = self._ranks(new, ids[at, after])
+            queue[at, before] = self._ranks(ids[at, before], new)
+        left = ids >= 0
+        flat, ends = ids[left].astype("<u4").tobytes(), np.cumsum(left.sum(1)) * 4
+        return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _merge_all(self, stretches: Iterable[str]) -> dict[str, bytes]:
+        """Packed ids of each stretch."""
+        found, classes = {}, {width: ([], []) for width in SHORT}
+        for stretch in stretches:
+            raw = stretch.encode("utf-8", "replace")
+            if len(raw) > SHORT[-1]:
+                found[stretch] = array("I", self.merge(raw)).tobytes()
+            else:
+                names, short = classes[SHORT[bisect_left(SHORT, len(raw))]]
+                names.append(stretch)
+                short.append(raw)
+        for width, (names, short) in classes.items():
+            if names:
+                found.update(zip(names, self.merge_short(short, width), strict=True))
+        return found
+
+    def _words(self, text: str) -> list[str]:
+        """Parts of a text that can be encoded one by one.
 
         A single space always opens a stretch, so where no space stands in a
-        longer run of white space the text is looked up word by word.
+        longer run of white space the text is cut at spaces alone.
+        """
+        if "\0" in text or _WIDE_SPACE.search(text):
+            return self.stretches.findall(text)
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the packed ids of all the words to those remembered.
+
+        Remembered words form two generations. When the younger is full the
+        older is dropped, so frequent ones stay and memory is bounded.
         """
-        if _WIDE_SPACE.search(text):
-            return self._part(text)
-        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        out = list(map(self.known.get, words))
-        for i, packed in enumerate(out):
-            if packed is None:
-                out[i] = self._word(words[i])
-        return b"".join(out)
+        if len(self.known) >= REMEMBERED:
+            self.older, self.known = self.known, {}
+        known, older, new = self.known, self.older, []
+        for word in words:
+            if word not in known:
+                if (packed := older.get(word)) is None:
+                    new.append(word)
+                else:
+                    known[word] = packed
+        whole = {w for w in new if w[w[:1] == " " :].isalpha()}
+        parts = {w: tuple(self.stretches.findall(w)) for w in new if w not in whole}
+        packed = self._merge_all(whole.union(*parts.values()))
+        known.update((w, packed[w]) for w in whole)
+        known.update((w, b"".join([packed[s] for s in own])) for w, own in parts.items())
+
+    def _settle(self, texts: list[list[str | bytes]]) -> None:
+        """Replace the pieces of texts by their packed ids."""
+        split = [[self._words(p) if isinstance(p, str) else p for p in pieces] for pieces in texts]
+        words = set().union(*(p for pieces in split for p in pieces if isinstance(p, list)))
+        self._learn(words)
+        for pieces, own in zip(texts, split, strict=True):
+            pieces[:] = [b"".join(map(self.known.__getitem__, p)) if isinstance(p, list) else p for p in own]
+        for word in words:
+            if len(word) > 64:
+                del self.known[word]
+
+    def _pieces(self, text: str) -> Iterator[str | bytes]:
+        """Pieces of bounded length, cut between words, and the packed ids of special tokens between them."""
+        at = 0
+        for m in [*(self.cut.finditer(text) if self.cut else ()), None]:
+            end = m.start() if m else len(text)
+            while end - at > AT_ONCE and (space := _LONE_SPACE.search(text, at + AT_ONCE, end)):
+                yield text[at : space.start()]
+                at = space.start()
+            yield text[at:end]
+            if m:
+                yield self.special[m[0]].to_bytes(4, "little")
+                at = m.end()
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text; special tokens written out in it are taken as such."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append([])
+            for piece in self._pieces(text or ""):
+                waiting[-1].append(piece)
+                size += len(piece)
+                if size >= AT_ONCE:
+                    self._settle(waiting)
+                    size = 0
+            if not size:
+                self._settle(waiting)
+                yield from (np.frombuffer(b"".join(pieces), "<u4") for pieces in waiting)
+                waiting = []
+        self._settle(waiting)
+        yield from (np.frombuffer(b"".join(pieces), "<u4") for pieces in waiting)
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; special tokens written out in it are taken as such."""
-        parts, at = [], 0
-        for m in self.cut.finditer(text) if self.cut else ():
-            parts += [self._packed(text[at : m.start()]), self.special[m[0]].to_bytes(4, "little")]
-            at = m.end()
-        parts.append(self._packed(text[at:] if at else text))
-        return np.frombuffer(b"".join(parts), "<u4")
+        return next(self.encode_all([text]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary strings of the ids, joined."""
@@ -178,7 +271,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
 
     def ids(texts: pa.Array) -> pa.Array:
         codec = load_codec(SparkFiles.get(name))
-        return pa.array([codec.encode(t or "").astype(np.int32) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        found = codec.encode_all(t.as_py() for t in texts)
+        return pa.array([part.astype(np.int32) for part in found], pa.list_(pa.int32()))
 
     return docs.withColumn(ids_col, F.arrow_udf(ids, "array<int>")(text_col))
 
@@ -201,8 +295,7 @@ def round_trip(text: Column, name: str) -> Column:
     def check(texts: pa.Array) -> pa.Array:
         codec = load_codec(SparkFiles.get(name))
         count, encoded, decoded = [], [], []
-        for text in texts:
-            ids = codec.encode(text.as_py() or "")
+        for ids in codec.encode_all(t.as_py() for t in texts):
             count.append(len(ids))
             encoded.append(hashlib.sha256(ids).hexdigest())
             decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
