@@ -22,7 +22,7 @@ from orderlens.session import broadcast_if_small
 UNKNOWN = "und"
 #: Longest stretch parsed in one go; longer texts are parsed stretch by stretch, in full.
 STRETCH = 2048
-LETTERS_AT_ONCE = 8 << 20
+LETTERS_AT_ONCE = 2 << 20
 
 
 def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
@@ -64,7 +64,7 @@ def _letters(text: str) -> str:
     return re.sub(r"[\W\d_]+", " ", text.lower())
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _parser(model: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Symbol of each code point, and per language the parse step ``2 * next state + new phrase``.
 
