@@ -38,11 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ids = bpe.decode_ids(bpe.encode_texts(docs), text_col="decoded")
-    return ids.select(
-        "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("exact"),
-    )
+    ids = bpe.encode_checked(docs)
+    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 #: Stretches that are encoded one by one; no merge crosses their borders. Plain words come first as most are.
 _STRETCHES = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words in one generation of those whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters of text whose words are looked up together; longer texts are cut between words.
-AT_ONCE = 4_000_000
+AT_ONCE = 1_000_000
 #: Stretches of at most so many bytes are merged side by side, each class of lengths on its own.
 SHORT = (8, 12, 16, 24, 40)
 #: Rank of a pair that does not merge.
@@ -242,6 +242,10 @@ class Codec:
         self._settle(waiting)
         yield from (np.frombuffer(b"".join(pieces), "<u4") for pieces in waiting)
 
+    def forget(self) -> None:
+        """Drop the remembered words, so that a worker does not hold them while it does other work."""
+        self.known, self.older = {}, {}
+
     def encode(self, text: str) -> np.ndarray:
         return next(self.encode_all([text]))
 
@@ -269,14 +273,39 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids",
     """``docs`` with the token ids of each text; null and empty texts have none."""
     name = _shared(docs, vocabulary)
 
-    def ids(texts: pa.Array) -> pa.Array:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = load_codec(SparkFiles.get(name))
-        found = codec.encode_all(t.as_py() for t in texts)
-        return pa.array([part.astype(np.int32) for part in found], pa.list_(pa.int32()))
+        for texts in batches:
+            found = codec.encode_all(t.as_py() for t in texts)
+            yield pa.array([part.astype(np.int32) for part in found], pa.list_(pa.int32()))
+        codec.forget()
 
     return docs.withColumn(ids_col, F.arrow_udf(ids, "array<int>")(text_col))
 
 
+def encode_checked(
+    docs: DataFrame, text_col: str = "text", ids_col: str = "ids", exact_col: str = "exact", vocabulary: str | None = None
+) -> DataFrame:
+    """``docs`` with the token ids of each text and whether they decode to it; null texts are empty.
+
+    Both come from one pass, so a task needs one Python worker and texts are not sent back and forth.
+    """
+    name = _shared(docs, vocabulary)
+
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = load_codec(SparkFiles.get(name))
+        for texts in batches:
+            found, exact = [], []
+            for ids, text in zip(codec.encode_all(t.as_py() for t in texts), texts, strict=True):
+                found.append(ids.view(np.int32))
+                exact.append(codec.decode(ids) == (text.as_py() or ""))
+            yield pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["ids", "exact"])
+        codec.forget()
+
+    found = docs.select("*", F.arrow_udf(check, "struct<ids:array<int>,exact:boolean>")(text_col).alias("_checked"))
+    return found.withColumns({ids_col: F.col("_checked.ids"), exact_col: F.col("_checked.exact")}).drop("_checked")
+
+
 def decode_ids(docs: DataFrame, ids_col: str = "ids", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``docs`` with the text of each list of token ids; null lists give an empty text."""
     name = _shared(docs, vocabulary)
@@ -292,15 +321,17 @@ def decode_ids(docs: DataFrame, ids_col: str = "ids", text_col: str = "text", vo
 def round_trip(text: Column, name: str) -> Column:
     """Struct column that encodes and decodes a text: token count and digests of the ids and of the decoded text."""
 
-    def check(texts: pa.Array) -> pa.Array:
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = load_codec(SparkFiles.get(name))
-        count, encoded, decoded = [], [], []
-        for ids in codec.encode_all(t.as_py() for t in texts):
-            count.append(len(ids))
-            encoded.append(hashlib.sha256(ids).hexdigest())
-            decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
-        columns = [pa.array(count, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+        for texts in batches:
+            count, encoded, decoded = [], [], []
+            for ids in codec.encode_all(t.as_py() for t in texts):
+                count.append(len(ids))
+                encoded.append(hashlib.sha256(ids).hexdigest())
+                decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
+            columns = [pa.array(count, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+        codec.forget()
 
     return F.arrow_udf(check, "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")(text)
 

@@ -39,4 +39,7 @@ def test_table(spark):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     back = bpe.decode_ids(bpe.encode_texts(docs), text_col="back").collect()
     assert all(r.back == (r.text or "") for r in back) and len(back) == len(texts) + 1
+    checked = bpe.encode_checked(docs)
+    assert all(r.exact for r in checked.collect())
+    assert checked.drop("exact").exceptAll(bpe.encode_texts(docs)).isEmpty()
     assert bpe.token_report(docs.limit(0)).collect() == []
