@@ -23,7 +23,7 @@ from orderlens.plans import features as FE
 from orderlens.plans import profiling as P
 from orderlens.plans import splits as SP
 from orderlens.schemas import CATEGORICAL_FEATURES, EXPLORATION_CATEGORICAL, EXPLORATION_NUMERIC
-from orderlens.session import materialize, new_run_dir, path_exists, shared_dir
+from orderlens.session import files_version, materialize, new_run_dir, path_exists, shared_dir
 from orderlens.sources.tables import TableBundle, ingest_raw_tables as _ingest, load_tables
 
 ORDER_TABLES = ("shop_orders", "order_customers")
@@ -48,6 +48,12 @@ def _cached(key: tuple, make):
     return value
 
 
+def _key(spark: SparkSession, folder: str, what: str) -> tuple:
+    """Names what was made from ``folder`` in this application; changed files or settings give another key."""
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), files_version(spark, folder, EXPLORATION_TABLES),
+            what, _trees(spark))
+
+
 def _t(spark: SparkSession, folder: str, names) -> TableBundle:
     return load_tables(spark, folder, tuple(names))
 
@@ -123,11 +129,22 @@ def primary_product_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_delivery_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return FE.build_delivery_dataset(_t(spark, folder, MODEL_TABLES))
+    """Write the modelling table under the shared folder and return it."""
+    return _write_dataset(_key(spark, folder, "delivery-table"),
+                          FE.build_delivery_dataset(_t(spark, folder, MODEL_TABLES)), "delivery")
 
 
 def build_exploration_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return FE.build_exploration_dataset(_t(spark, folder, EXPLORATION_TABLES))
+    """Write the profiling table under the shared folder and return it."""
+    return _write_dataset(_key(spark, folder, "exploration-table"),
+                          FE.build_exploration_dataset(_t(spark, folder, EXPLORATION_TABLES)), "exploration")
+
+
+def _write_dataset(key: tuple, rows: DataFrame, name: str) -> DataFrame:
+    written = materialize(rows, name)
+    with _lock:
+        _cache[key] = written
+    return written
 
 
 # ---------------------------------------------------------------- analytics
@@ -210,16 +227,13 @@ def review_by_eta_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The modelling table, written once per session under the shared folder for multi-pass jobs."""
-    return _cached((spark.sparkContext.applicationId, folder.rstrip("/"), "delivery-table"),
-                   lambda: materialize(FE.build_delivery_dataset(_t(spark, folder, MODEL_TABLES)), "delivery"))
+    """The written modelling table; written again only when the files in ``folder`` have changed."""
+    return _cached(_key(spark, folder, "delivery-table"), lambda: build_delivery_dataset(spark, folder))
 
 
 def exploration_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The profiling table, written once per session under the shared folder for multi-pass jobs."""
-    return _cached((spark.sparkContext.applicationId, folder.rstrip("/"), "exploration-table"),
-                   lambda: materialize(FE.build_exploration_dataset(_t(spark, folder, EXPLORATION_TABLES)),
-                                       "exploration"))
+    """The written profiling table; written again only when the files in ``folder`` have changed."""
+    return _cached(_key(spark, folder, "exploration-table"), lambda: build_exploration_dataset(spark, folder))
 
 
 def customer_state_late_rate(spark: SparkSession, folder: str, min_n: int = 100) -> DataFrame:
@@ -324,29 +338,21 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-# Trees per boosted model in these entry points. The library defaults are the
-# production settings (500, or 300 for the histogram candidate); a session can
-# ask for them with spark.orderlens.gbt.trees=500. MLlib spends about half a
-# second of job latency per tree, so the default here keeps a training run to
-# well under a minute.
-DEFAULT_TREES = 20
-
-
-def _trees(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.orderlens.gbt.trees", str(DEFAULT_TREES)))
+def _trees(spark: SparkSession) -> int | None:
+    """Trees per boosted model where ``spark.orderlens.gbt.trees`` asks for other than the production settings."""
+    trees = spark.conf.get("spark.orderlens.gbt.trees", None)
+    return int(trees) if trees else None
 
 
 def _settings(spark: SparkSession) -> TR.TrainingSettings:
-    return TR.TrainingSettings(gbt=L.WEIGHTED_GBT.with_trees(_trees(spark)))
-
-
-def _key(spark: SparkSession, folder: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), what, _trees(spark))
+    trees = _trees(spark)
+    return TR.TrainingSettings(gbt=L.WEIGHTED_GBT.with_trees(trees) if trees else L.WEIGHTED_GBT)
 
 
 def default_bundle_path(spark: SparkSession, folder: str, tag: str = "production") -> str:
-    """Where the entry points keep the bundle trained on ``folder`` (under the shared folder)."""
-    digest = hashlib.sha1(f"{folder.rstrip('/')}|{tag}|{_trees(spark)}|v{B.VERSION}".encode()).hexdigest()[:16]
+    """Where the entry points keep the bundle trained on the present files of ``folder`` (under the shared folder)."""
+    source = (folder.rstrip("/"), files_version(spark, folder, MODEL_TABLES), tag, _settings(spark), B.VERSION)
+    digest = hashlib.sha1(repr(source).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/orderlens/bundles/{tag}-{digest}"
 
 
@@ -445,7 +451,8 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _time_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    split = materialize(SP.with_time_split(delivery_dataset(spark, folder), 0.2))
+    split = _cached(_key(spark, folder, "time-parts"),
+                    lambda: materialize(SP.with_time_split(delivery_dataset(spark, folder), 0.2)))
     return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
 
 

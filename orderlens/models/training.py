@@ -17,6 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,23 +53,26 @@ def _class_counts(df: DataFrame) -> tuple[int, int]:
 ROWS_PER_TASK = 200_000
 
 
-def sized_for_training(data: DataFrame, rows: int) -> DataFrame:
-    """Repartition the design rows to about ``ROWS_PER_TASK`` rows per task.
+def laid_out_for_training(data: DataFrame, rows: int, key: str = "order_id") -> DataFrame:
+    """Deal the design rows by ``key`` into parts of about ``ROWS_PER_TASK`` rows, each in key order.
 
-    Tree fitting runs several jobs per tree; on small inputs fewer tasks cut
-    the per-job latency, and on large inputs the cap is the cluster's
-    default parallelism.
+    Tree fitting draws its row samples by part and position. This layout
+    follows from the rows alone, so the same rows and seed give the same
+    model whatever the number of cores, files or shuffle partitions.
     """
-    spark = data.sparkSession
-    cap = max(1, spark.sparkContext.defaultParallelism)
-    return data.repartition(max(1, min(cap, -(-rows // ROWS_PER_TASK))))
+    return data.repartition(max(1, -(-rows // ROWS_PER_TASK)), key).sortWithinPartitions(key, *_plain_columns(data, key))
+
+
+def _plain_columns(data: DataFrame, key: str) -> list[str]:
+    """Columns that order rows of one key (vectors cannot be sorted by)."""
+    return [f.name for f in data.schema.fields if f.name != key and not isinstance(f.dataType, VectorUDT)]
 
 
 def fit_member(train: DataFrame, settings: TrainingSettings, weight_1: float) -> Member:
     """Fit preprocessing and weighted boosted trees on ``train`` (late rows weigh ``weight_1``)."""
     prep = fit_preprocessor(train, settings.numeric, settings.categorical, settings.min_frequency)
     n0, n1 = _class_counts(train)
-    data = sized_for_training(with_weights(prep.transform(train), 1.0, weight_1), n0 + n1)
+    data = laid_out_for_training(with_weights(prep.transform(train), 1.0, weight_1), n0 + n1)
     model = settings.gbt.classifier(prep.output_col).fit(data)
     return Member(prep, model)
 
@@ -93,7 +97,9 @@ def _fit_fold(data: DataFrame, k: int, settings: TrainingSettings, weight_1: flo
     held = member.raw_probability(data.where(F.col(FOLD) == k), "_score").select(
         "_score", F.col("late").cast("double").alias("_y")
     )
-    iso = IsotonicRegression(featuresCol="_score", labelCol="_y", isotonic=True).fit(held)
+    # Rows of one score share one value on the curve, so their mean and number say all the fit needs.
+    points = held.groupBy("_score").agg(F.avg("_y").alias("_y"), F.count("_y").cast("double").alias("_n"))
+    iso = IsotonicRegression(featuresCol="_score", labelCol="_y", weightCol="_n", isotonic=True).fit(points)
     return Member(member.prep, member.model, iso)
 
 
@@ -136,7 +142,7 @@ def fit_candidate(train: DataFrame, gbt: GBTSettings | None, weights: tuple[floa
     cats = settings.categorical if categorical is None else categorical
     prep = fit_preprocessor(train, settings.numeric, cats, settings.min_frequency, scale_numeric=scale_numeric)
     n0, n1 = _class_counts(train)
-    data = sized_for_training(with_weights(prep.transform(train), weights[0], weights[1]), n0 + n1)
+    data = laid_out_for_training(with_weights(prep.transform(train), weights[0], weights[1]), n0 + n1)
     if gbt is not None:
         model = gbt.classifier(prep.output_col).fit(data)
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's file functions can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -64,6 +56,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def files_version(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:
+    """A digest that changes when the files of the named tables in ``folder`` change.
+
+    It covers each table's change time, size and number of files, so it costs
+    one listing whatever the tables hold.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = []
+    for status in fs.listStatus(hpath):
+        name = str(status.getPath().getName())
+        if name.split(".")[0] in names:
+            held = fs.getContentSummary(status.getPath())
+            seen.append((name, status.getModificationTime(), held.getLength(), held.getFileCount()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (metadata) through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

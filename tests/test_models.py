@@ -1,9 +1,11 @@
 """Preprocessing, training, calibration, persistence and scoring."""
 
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,3 +201,37 @@ def test_unfinished_save_is_trained_again(spark, sf001, tmp_path, monkeypatch):
         assert [jobs.load_or_train_bundle(spark, sf001, path)[1] for _ in range(2)] == ["trained", "loaded"]
     finally:
         spark.conf.unset("spark.orderlens.gbt.trees")
+
+
+def test_scores_do_not_depend_on_the_layout_of_rows(spark):
+    data, seen = synthetic(spark, 200), []
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, shuffle in ((2, "3"), (5, "8")):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+            laid_out = data.orderBy(F.rand(parts)).repartition(parts)
+            bundle = TR.train_risk_model(laid_out, QUICK)
+            seen.append((bundle.threshold, sorted(map(tuple, bundle.score(data, "risk", None).select("order_id", "risk").collect()))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    assert seen[0] == seen[1]
+
+
+def test_changed_files_give_new_tables_and_another_bundle(spark, sf001, tmp_path):
+    from orderlens import jobs
+
+    for name in jobs.MODEL_TABLES:
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    folder = str(tmp_path)
+    bundle, rows = jobs.default_bundle_path(spark, folder), jobs.delivery_dataset(spark, folder).count()
+    assert bundle == jobs.default_bundle_path(spark, folder)
+    orders = pq.read_table(f"{sf001}/shop_orders.parquet")
+    pq.write_table(orders.slice(0, orders.num_rows // 2), f"{folder}/shop_orders.parquet")
+    assert jobs.default_bundle_path(spark, folder) != bundle
+    assert 0 < jobs.delivery_dataset(spark, folder).count() < rows
+
+
+def test_entry_points_fit_the_production_settings_unless_told_otherwise(spark):
+    from orderlens import jobs
+
+    assert jobs._settings(spark) == TR.TrainingSettings() and TR.TrainingSettings().gbt.trees == 500
