@@ -169,10 +169,9 @@ def matched_texts(
     slots = pairs.where("template and slot.was <> 0")
     values = slots.groupBy("key", "item", "shift").agg(
         F.countDistinct("slot.was").alias("was"),
-        F.countDistinct("slot.now").alias("now"),
         F.countDistinct("slot.was", "slot.now").alias("both"),
     )
-    steady = values.where("was = both and now = both").select("key", "item", "shift")
+    steady = values.where("was = both").select("key", "item", "shift")
     kept = pairs.where("not template").select("key", "item", "windows", "at", "template").unionByName(
         pairs.where("template").join(steady, ["key", "item", "shift"], "left_semi").select("key", "item", "windows", "at", "template")
     )

@@ -13,6 +13,13 @@ MIXED = OTHER.replace("85 seats", "31 seats")
 FILLER = "once upon a time there was plain prose about rivers hills and quiet towns that nobody had measured yet. "
 
 
+def reworded(spark, item, copy):
+    """Whether a copy within other prose is found, and only by its template."""
+    docs = spark.createDataFrame([(1, FILLER + copy + " " + FILLER)], "doc_id long, text string")
+    found = D.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    return [r.reworded for r in found] == [True]
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     rows = [(1, ITEM, "x"), (1, ITEM, "x"), (2, "tiny item", None), (3, None, None), (4, "", None), (None, ITEM, None)]
@@ -55,3 +62,8 @@ def test_several_passes_find_the_same(spark, benchmark, monkeypatch):
     docs = spark.createDataFrame([(1, FILLER + ITEM), (3, FILLER + OTHER)], "doc_id long, text string")
     monkeypatch.setattr(D, "HASHES_AT_ONCE", 9)
     assert sorted((r.doc_id, r.reworded) for r in D.contaminated(docs, benchmark).collect()) == [(1, False), (3, True)]
+
+
+def test_different_numbers_may_become_equal(spark):
+    item = "The shop sells 5 red pens and 3 blue pens to every child who asks for them today"
+    assert reworded(spark, item, item.replace("5", "4").replace("3", "4"))
