@@ -1,22 +1,24 @@
 """Benchmark passages in training documents, including copies with other numbers, names or units.
 
 Texts are compared by windows of five words. Each window is hashed as it
-stands and, where it holds a number, a name or a unit, once more with these
-replaced by typed placeholders. A benchmark item is found in a document that
-has at least four fifths of its windows; windows that match only by their
-template count where all of them replace the same value by the same value.
+stands. Texts are then cut once more with every number, name and unit as one
+typed placeholder, however many words it has. A benchmark item is found in a
+document that has at least four fifths of its windows; windows that match only
+by their template count where all of them replace the same value by the same
+value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import Words, chunks, is_name, is_number, mix, split_words
+from orderlens.llm.words import Words, chunks, is_name, is_number, mix, run_hashes, split_words
 from orderlens.session import materialize
 
 #: Units of measure and currency codes that a re-worded question may swap.
@@ -30,6 +32,13 @@ LEAST_PLAIN = 2
 #: Window hashes that tasks hold at once; a larger benchmark is looked up in several passes over the documents.
 HASHES_AT_ONCE = 4_000_000
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (11, 12, 13))
+#: Ways to read a text: as it stands, or with placeholders.
+LITERAL, TEMPLATE, OPENING_NAMES = range(3)
+READINGS = (LITERAL, TEMPLATE)
+#: Characters that may stand between the words of one number, and of one name.
+_in_number, _in_name = np.zeros(256, bool), np.zeros(256, bool)
+_in_number[list(b",./:")] = True
+_in_name[list(b" -'")] = True
 
 _unit_hashes: list[np.ndarray] = []
 
@@ -41,55 +50,105 @@ def _units() -> np.ndarray:
     return _unit_hashes[0]
 
 
-def _slots(words: Words) -> np.ndarray:
+def _slots(words: Words, opening: bool) -> np.ndarray:
     """Placeholder type of each word, 0 for ordinary words. A unit is one only behind a number."""
-    kind = np.zeros(len(words.start), np.uint64)
-    if not len(kind):
-        return kind
     number = is_number(words)
     units = _units()
     unit = units[np.minimum(np.searchsorted(units, words.hash), len(units) - 1)] == words.hash
     unit &= np.r_[False, number[:-1] & (words.text[1:] == words.text[:-1])]
-    kind[is_name(words)] = NAME
+    kind = np.zeros(len(words.start), np.uint64)
+    kind[is_name(words, opening)] = NAME
     kind[unit] = UNIT
     kind[number] = NUMBER
     return kind
 
 
-def windows(words: Words, texts: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, hash, whether it is a template, and the slots' words (0 elsewhere) of every window.
+class Tokens(NamedTuple):
+    """Words, or runs of words that one placeholder stands for. ``start`` has one entry more, the number of words."""
+
+    start: np.ndarray
+    text: np.ndarray
+    kind: np.ndarray
+    value: np.ndarray
+
+
+def _tokens(words: Words, reading: int) -> Tokens:
+    """The words as they stand, or with each whole number ('1,250') and name ('New York') as one placeholder."""
+    n = len(words.start)
+    if reading == LITERAL:
+        return Tokens(np.arange(n + 1), words.text, np.zeros(n, np.uint64), words.hash)
+    kind = _slots(words, reading == OPENING_NAMES)
+    gap = words.raw[np.minimum(words.end[:-1], len(words.raw) - 1)]
+    joined = (kind[1:] == NUMBER) & _in_number[gap] | (kind[1:] == NAME) & _in_name[gap]
+    joined &= (kind[1:] == kind[:-1]) & (words.start[1:] - words.end[:-1] == 1) & (words.text[1:] == words.text[:-1])
+    start = np.flatnonzero(np.r_[True, ~joined])
+    edge = np.r_[start, n]
+    return Tokens(edge, words.text[start], kind[start], run_hashes(words.hash, start, edge[1:]))
+
 
-    A text with fewer than ``width`` words has one window, padded, which can
-    only equal another whole text.
+class Windows(NamedTuple):
+    """Windows as ranges of tokens.
+
+    ``slots_from`` to ``slots_to`` are the tokens whose values the window
+    reports, ``first`` to ``last`` the five-word windows it stands for, by
+    their first words.
     """
-    count = np.bincount(words.text, minlength=texts)
-    short = np.maximum(width - count, 0) * (count > 0)
-    if short.any():
-        at = np.repeat(np.cumsum(count), short)
-        text, value = np.insert(words.text, at, np.repeat(np.arange(texts), short)), np.insert(words.hash, at, np.uint64(7))
-        kind = np.insert(_slots(words), at, np.uint64(0))
-        place = np.insert(np.arange(len(words.start)), at, len(words.start))
-    else:
-        text, value, kind, place = words.text, words.hash, _slots(words), np.arange(len(words.start))
-    n = max(0, len(text) - width + 1)
-    whole = np.flatnonzero(text[:n] == text[width - 1 :]) if n else np.zeros(0, int)
-    masked = np.where(kind > 0, mix(kind), value)
-    plain_hash, template_hash = np.zeros(n, np.uint64), np.ones(n, np.uint64)
-    slots = np.zeros(n, np.int64)
-    for i in range(width):
-        factor = mix(np.array([i + 101], np.uint64))[0] | np.uint64(1)
-        plain_hash += value[i : i + n] * factor
-        template_hash += masked[i : i + n] * factor
-        slots += kind[i : i + n] > 0
-    template = whole[(slots[whole] > 0) & (slots[whole] <= width - LEAST_PLAIN)]
-    held = np.stack([np.where(kind > 0, value, np.uint64(0))[template + i] for i in range(width)], 1)
-    first = place[np.r_[whole, template]]
-    return (
-        first,
-        mix(np.r_[plain_hash[whole], template_hash[template]]),
-        np.r_[np.zeros(len(whole), bool), np.ones(len(template), bool)],
-        np.concatenate([np.zeros((len(whole), width), np.uint64), held]) if width else held,
-    )
+
+    start: np.ndarray
+    hash: np.ndarray
+    slots_from: np.ndarray
+    slots_to: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def windows(words: Words, tokens: Tokens, texts: int, width: int, reading: int, benchmark: bool) -> Windows:
+    """All windows of a reading; of the templates only those with a placeholder.
+
+    A text with fewer than ``width`` tokens has one window, which can only
+    equal another whole text. If it has ``width`` words all the same, it is
+    also looked for within documents, which have windows of that size too.
+    """
+    n = len(tokens.text)
+    size = np.bincount(tokens.text, minlength=texts)
+    edge = np.r_[0, np.cumsum(size)]
+    low, high = edge[tokens.text], edge[tokens.text + 1]
+    plain = np.r_[0, np.cumsum(tokens.kind == 0)]
+    parts = []
+
+    def add(start: np.ndarray, end: np.ndarray, slots_from=None, slots_to=None, first=None, last=None, whole: int = 0) -> None:
+        parts.append((
+            start, end, start if slots_from is None else slots_from, end if slots_to is None else slots_to,
+            tokens.start[start] if first is None else first, tokens.start[end] - width if last is None else last, np.full(len(start), whole, np.uint64),
+        ))
+
+    for wide in range(width if reading == LITERAL else LEAST_PLAIN + 1, width + 1):
+        start = np.arange(max(0, n - wide + 1))
+        start = start[start + wide <= high[start]]
+        if wide < width and benchmark:
+            start = start[(size[tokens.text[start]] == wide) & (tokens.start[start + wide] - tokens.start[start] >= width)]
+        held = plain[start + wide] - plain[start]
+        if reading != LITERAL:
+            start = start[(held < wide) & (held >= LEAST_PLAIN)]
+        add(start, start + wide)
+    short = np.flatnonzero((size > 0) & (size < width))
+    held = plain[edge[short + 1]] - plain[edge[short]]
+    if reading != LITERAL:
+        short = short[(held < size[short]) & (size[short] - held <= width - LEAST_PLAIN)]
+    add(edge[short], edge[short + 1], whole=1)
+    start, end, slots_from, slots_to, first, last, whole = (np.concatenate(x) for x in zip(*parts, strict=True))
+    value = run_hashes(np.where(tokens.kind > 0, mix(tokens.kind), tokens.value), start, end)
+    return Windows(start, np.where(whole > 0, mix(value + whole), value), slots_from, slots_to, first, np.maximum(first, last))
+
+
+def _slot_values(tokens: Tokens, found: Windows) -> pa.ListArray:
+    """What stands in the placeholders that each window reports."""
+    slot = np.flatnonzero(tokens.kind)
+    before = np.r_[0, np.cumsum(tokens.kind > 0)]
+    start, count = before[found.slots_from], before[found.slots_to] - before[found.slots_from]
+    offsets = np.r_[0, np.cumsum(count)]
+    at = np.repeat(start - offsets[:-1], count) + np.arange(offsets[-1])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.value[slot[at]].view(np.int64)))
 
 
 def _window_rows(width: int, wanted: np.ndarray | None):
@@ -105,35 +164,42 @@ def _window_rows(width: int, wanted: np.ndarray | None):
                 words = split_words(raw, offsets)
                 if not len(words.start):
                     continue
-                start, value, template, slots = windows(words, last - first, width)
-                if wanted is not None:
-                    hit = np.flatnonzero(known[value >> np.uint64(42)])
-                    at = np.minimum(np.searchsorted(wanted, value[hit]), len(wanted) - 1)
-                    hit = hit[wanted[at] == value[hit]]
-                    start, value, template, slots = start[hit], value[hit], template[hit], slots[hit]
-                before = np.r_[0, np.cumsum(np.bincount(words.text, minlength=last - first))]
-                text = words.text[np.minimum(start, len(words.text) - 1)]
-                flat = pa.array(slots.ravel().view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        keys.take(pa.array(text + first)),
-                        pa.array(start - before[text], pa.int64()),
-                        pa.array(value.view(np.int64)),
-                        pa.array(template),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * width, pa.int32()), flat),
-                    ],
-                    ["key", "position", "hash", "template", "slots"],
-                )
+                words_before = np.r_[0, np.cumsum(np.bincount(words.text, minlength=last - first))]
+                for reading in READINGS:
+                    tokens = _tokens(words, reading)
+                    found = windows(words, tokens, last - first, width, reading, wanted is None)
+                    if wanted is not None:
+                        hit = np.flatnonzero(known[found.hash >> np.uint64(42)])
+                        at = np.minimum(np.searchsorted(wanted, found.hash[hit]), len(wanted) - 1)
+                        hit = hit[wanted[at] == found.hash[hit]]
+                        found = Windows(*(x[hit] for x in found))
+                    text = tokens.text[found.start]
+                    tokens_before = np.searchsorted(tokens.text, text)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            keys.take(pa.array(text + first)),
+                            pa.array(found.start - tokens_before, pa.int64()),
+                            pa.array(found.hash.view(np.int64)),
+                            pa.array(np.full(len(text), reading), pa.int32()),
+                            _slot_values(tokens, found),
+                            pa.array(found.first - words_before[text], pa.int64()),
+                            pa.array(found.last - words_before[text], pa.int64()),
+                        ],
+                        ["key", "position", "hash", "reading", "slots", "first", "last"],
+                    )
 
     return rows
 
 
+#: Columns of a window beside its key.
+WINDOW = "position bigint, hash bigint, reading int, slots array<bigint>, first bigint, last bigint"
+
+
 def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str, width: int) -> DataFrame:
-    """Every window of every benchmark item, with the number of plain windows of its item."""
-    schema = f"key {dict(benchmark.dtypes)[item_col]}, position bigint, hash bigint, template boolean, slots array<bigint>"
+    """Every window of every benchmark item, with the number of five-word windows of its item."""
     items = benchmark.where(F.col(item_col).isNotNull()).select(item_col, text_col).distinct()
-    rows = items.mapInArrow(_window_rows(width, None), schema).withColumnRenamed("key", "item")
-    sizes = rows.where("not template").groupBy("item").agg(F.countDistinct("position").alias("windows"))
+    rows = items.mapInArrow(_window_rows(width, None), f"key {dict(benchmark.dtypes)[item_col]}, {WINDOW}").withColumnRenamed("key", "item")
+    sizes = rows.where(F.col("reading") == LITERAL).groupBy("item").agg(F.countDistinct("position").alias("windows"))
     return rows.join(sizes, "item")
 
 
@@ -151,32 +217,26 @@ def matched_texts(
     items = materialize(benchmark_windows(benchmark, item_col, text_col, width), "benchmark-windows")
     hashes = items.select("hash").distinct()
     passes = max(1, -(-hashes.count() // HASHES_AT_ONCE))
-    schema = "key bigint, position bigint, hash bigint, template boolean, slots array<bigint>"
     hits = None
     for i in range(passes):
         part = hashes.where(F.pmod("hash", F.lit(passes)) == i).toPandas()["hash"].to_numpy(np.int64)
         wanted = np.sort(part.view(np.uint64))
         if not len(wanted):
             wanted = np.zeros(1, np.uint64)
-        found = texts.select("key", "text").mapInArrow(_window_rows(width, wanted), schema)
+        found = texts.select("key", "text").mapInArrow(_window_rows(width, wanted), f"key bigint, {WINDOW}").drop("first", "last")
         hits = found if hits is None else hits.unionByName(found)
     hits = materialize(hits.distinct(), "window-hits")
-    pairs = hits.alias("d").join(items.alias("b"), ["hash", "template"]).select(
-        "d.key", "b.item", "b.windows", "template", F.col("b.position").alias("at"),
-        (F.col("d.position") - F.col("b.position")).alias("shift"),
-        F.explode_outer(F.when(F.col("template"), F.arrays_zip(F.col("b.slots").alias("was"), F.col("d.slots").alias("now")))).alias("slot"),
-    )
-    slots = pairs.where("template and slot.was <> 0")
-    values = slots.groupBy("key", "item", "shift").agg(
-        F.countDistinct("slot.was").alias("was"),
-        F.countDistinct("slot.was", "slot.now").alias("both"),
-    )
-    steady = values.where("was = both").select("key", "item", "shift")
-    kept = pairs.where("not template").select("key", "item", "windows", "at", "template").unionByName(
-        pairs.where("template").join(steady, ["key", "item", "shift"], "left_semi").select("key", "item", "windows", "at", "template")
+    pairs = hits.alias("d").join(items.alias("b"), ["hash", "reading"]).select(
+        "d.key", "b.item", "b.windows", "reading", "first", "last", (F.col("d.position") - F.col("b.position")).alias("shift"),
+        F.col("b.slots").alias("was"), F.col("d.slots").alias("now"),
     )
+    alignment = ["key", "item", "reading", "shift"]
+    slots = pairs.where(F.col("reading") != LITERAL).select(*alignment, F.explode(F.arrays_zip("was", "now")).alias("slot"))
+    values = slots.groupBy(*alignment, "slot.was").agg(F.min("slot.now").alias("one"), F.max("slot.now").alias("other"))
+    unsteady = values.where("one <> other").select(*alignment).distinct()
+    kept = pairs.drop("was", "now").join(unsteady, alignment, "left_anti").withColumn("at", F.explode(F.sequence("first", "last")))
     share = kept.groupBy("key", "item", "windows").agg(
-        F.countDistinct("at").alias("found"), F.countDistinct(F.when(~F.col("template"), F.col("at"))).alias("plain")
+        F.countDistinct("at").alias("found"), F.countDistinct(F.when(F.col("reading") == LITERAL, F.col("at"))).alias("plain")
     )
     return share.where(F.col("found") >= least * F.col("windows")).select(
         "key", "item", (F.col("found") / F.col("windows")).alias("share"), (F.col("plain") < least * F.col("windows")).alias("reworded")

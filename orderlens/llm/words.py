@@ -78,6 +78,14 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
         first = last
 
 
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the values in each range; equal runs have equal hashes wherever they stand."""
+    _hasher.reach(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _hasher.up[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * _hasher.down[start])
+
+
 def split_words(raw: np.ndarray, offsets: np.ndarray) -> Words:
     """Lower-cased words (runs of letters, digits and non-ASCII characters) with 64-bit hashes.
 
@@ -96,10 +104,7 @@ def split_words(raw: np.ndarray, offsets: np.ndarray) -> Words:
     accented = np.flatnonzero(raw[:-1] == 0xC3) + 1
     accented = accented[(raw[accented] >= 0x80) & (raw[accented] <= 0x9E) & (raw[accented] != 0x97)]
     low[accented] += 0x20
-    _hasher.reach(len(raw) + 1)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * _hasher.up[: len(raw)], out=total[1:])
-    value = mix((total[end] - total[start]) * _hasher.down[start])
+    value = run_hashes(low.astype(np.uint64) + np.uint64(1), start, end)
     text = np.searchsorted(offsets, start, "right") - 1
     return Words(text, start, end, value, raw, offsets)
 
@@ -115,8 +120,8 @@ def is_number(words: Words) -> np.ndarray:
     return _digit[words.raw[words.start]]
 
 
-def is_name(words: Words) -> np.ndarray:
-    """Capitalised words that do not open a text, a line or a sentence."""
+def is_name(words: Words, opening: bool = False) -> np.ndarray:
+    """Capitalised words; those that open a text, a line or a sentence only with ``opening``."""
     raw = words.raw
     first = raw[words.start]
     second = raw[np.minimum(words.start + 1, len(raw) - 1)]
@@ -124,6 +129,8 @@ def is_name(words: Words) -> np.ndarray:
     after = np.minimum(words.start + np.where(first == 0xC3, 2, 1), len(raw) - 1)
     lower_next = ((raw[after] >= 97) & (raw[after] <= 122)) | (raw[after] >= 128)
     capital &= lower_next & (words.end - words.start > 1)
+    if opening:
+        return capital
     before = np.r_[0, words.end[:-1]]
     opens = counted(_stop[raw], np.minimum(before, words.start), words.start) > 0
     opens |= np.r_[True, words.text[1:] != words.text[:-1]]

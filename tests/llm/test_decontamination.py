@@ -67,3 +67,11 @@ def test_several_passes_find_the_same(spark, benchmark, monkeypatch):
 def test_different_numbers_may_become_equal(spark):
     item = "The shop sells 5 red pens and 3 blue pens to every child who asks for them today"
     assert reworded(spark, item, item.replace("5", "4").replace("3", "4"))
+
+
+def test_numbers_and_names_of_another_length(spark):
+    item = "The museum in New York sold 1,250 tickets on the first day and then 2,400 more while the one in Jersey City sold none at all"
+    copy = item.replace("New York", "Boston").replace("1,250", "900").replace("2,400", "3.5").replace("Jersey City", "Salem")
+    assert reworded(spark, item, copy)
+    assert reworded(spark, copy, item)
+    assert reworded(spark, "Is 3.5 km far", "Is 4 miles far")
