@@ -27,7 +27,7 @@ UNITS = (
     "usd eur gbp percent meters metres kilometers kilometres miles feet inches grams kilograms pounds ounces liters "
     "litres seconds minutes hours days weeks months years dollars euros cents degrees"
 ).split()
-#: A template with fewer words than this between its placeholders says too little to be looked up.
+#: A template with fewer words than this between its placeholders says too little, and is widened until it has them.
 LEAST_PLAIN = 2
 #: Window hashes that tasks hold at once; a larger benchmark is looked up in several passes over the documents.
 HASHES_AT_ONCE = 4_000_000
@@ -105,6 +105,9 @@ class Windows(NamedTuple):
 def windows(words: Words, tokens: Tokens, texts: int, width: int, reading: int, benchmark: bool) -> Windows:
     """All windows of a reading; of the templates only those with a placeholder.
 
+    Templates with too few plain words are widened to the right, and once
+    more to the left, as an item may begin or end there.
+
     A text with fewer than ``width`` tokens has one window, which can only
     equal another whole text. If it has ``width`` words all the same, it is
     also looked for within documents, which have windows of that size too.
@@ -128,9 +131,24 @@ def windows(words: Words, tokens: Tokens, texts: int, width: int, reading: int,
         if wide < width and benchmark:
             start = start[(size[tokens.text[start]] == wide) & (tokens.start[start + wide] - tokens.start[start] >= width)]
         held = plain[start + wide] - plain[start]
+        few = start[held < LEAST_PLAIN]
         if reading != LITERAL:
             start = start[(held < wide) & (held >= LEAST_PLAIN)]
         add(start, start + wide)
+    if reading != LITERAL and len(few):
+        # The next window to the right (left) lies within a widened one that begins (ends) with a placeholder, and matches
+        # wherever that does. It reports the other slots, so that long rows of numbers do not repeat them.
+        place = np.r_[np.flatnonzero(tokens.kind == 0), n]
+        end = place[np.minimum(plain[few] + LEAST_PLAIN - 1, len(place) - 1)] + 1
+        start, end = few[end <= high[few]], end[end <= high[few]]
+        slot = tokens.kind[start] > 0
+        add(start, end, slots_to=np.where(slot, start + 1, end), last=np.where(slot, tokens.start[start + 1] - 1, tokens.start[end] - width))
+        end = few + width
+        at = plain[end] - LEAST_PLAIN
+        start = np.where(at >= 0, place[np.maximum(at, 0)], -1)
+        start, end = start[start >= low[few]], end[start >= low[few]]
+        slot = tokens.kind[end - 1] > 0
+        add(start, end, slots_from=np.where(slot, end - 1, start), first=np.where(slot, tokens.start[end - 1] - width + 1, tokens.start[start]))
     short = np.flatnonzero((size > 0) & (size < width))
     held = plain[edge[short + 1]] - plain[edge[short]]
     if reading != LITERAL:

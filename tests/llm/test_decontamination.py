@@ -75,3 +75,9 @@ def test_numbers_and_names_of_another_length(spark):
     assert reworded(spark, item, copy)
     assert reworded(spark, copy, item)
     assert reworded(spark, "Is 3.5 km far", "Is 4 miles far")
+
+
+def test_items_full_of_numbers(spark):
+    assert reworded(spark, "Sort 14 3 27 8 19 5 from small to large", "Sort 12 6 31 9 44 7 from small to large")
+    assert reworded(spark, "Find the sum of 14 3 27 8 19 5", "Find the sum of 12 6 31 9 44 7")
+    assert not reworded(spark, "Find the sum of 14 3 14 8 19 5", "Find the sum of 12 6 31 9 44 7")
