@@ -2,7 +2,8 @@
 
 Texts are compared by windows of five words. Each window is hashed as it
 stands. Texts are then cut once more with every number, name and unit as one
-typed placeholder, however many words it has. A benchmark item is found in a
+typed placeholder, however many words it has, and again with capitalised words
+at the start of sentences taken for names. A benchmark item is found in a
 document that has at least four fifths of its windows; windows that match only
 by their template count where all of them replace the same value by the same
 value.
@@ -32,9 +33,10 @@ LEAST_PLAIN = 2
 #: Window hashes that tasks hold at once; a larger benchmark is looked up in several passes over the documents.
 HASHES_AT_ONCE = 4_000_000
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (11, 12, 13))
-#: Ways to read a text: as it stands, or with placeholders.
+#: Ways to read a text: as it stands, with placeholders, and with placeholders also for capitalised words that open a
+#: sentence or line, where a name looks like any other word.
 LITERAL, TEMPLATE, OPENING_NAMES = range(3)
-READINGS = (LITERAL, TEMPLATE)
+READINGS = (LITERAL, TEMPLATE, OPENING_NAMES)
 #: Characters that may stand between the words of one number, and of one name.
 _in_number, _in_name = np.zeros(256, bool), np.zeros(256, bool)
 _in_number[list(b",./:")] = True

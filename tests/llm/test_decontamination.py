@@ -81,3 +81,10 @@ def test_items_full_of_numbers(spark):
     assert reworded(spark, "Sort 14 3 27 8 19 5 from small to large", "Sort 12 6 31 9 44 7 from small to large")
     assert reworded(spark, "Find the sum of 14 3 27 8 19 5", "Find the sum of 12 6 31 9 44 7")
     assert not reworded(spark, "Find the sum of 14 3 14 8 19 5", "Find the sum of 12 6 31 9 44 7")
+
+
+def test_names_that_open_sentences(spark):
+    item = "A shop has 12 pens. Maria buys 3. Maria pays 2 coins for each of them. How many coins does the shop have after that day?"
+    assert reworded(spark, item, item.replace("Maria", "Jonas").replace("12", "15"))
+    assert reworded(spark, item, item.replace("Maria", "Anna Lee").replace("12", "15"))
+    assert not reworded(spark, item, item.replace("Maria buys", "Jonas buys").replace("Maria pays", "Peter pays"))
