@@ -130,23 +130,20 @@ def fit_field(texts: list[str], smoothing: float = 0.5) -> dict:
 def linked_spans(text: str, base: list[Span], field: dict, rounds: int = 20) -> list[Span]:
     """Mentions that the field labels as personal data and that no pattern covers.
 
-    Only documents in which an uncovered mention repeats the digits of
-    another one need message passing: elsewhere nothing can change a label.
-    Mentions with the same last digits are linked in a chain, so a number
-    repeated n times has n - 1 skip factors.
+    What a mention looks like and the word before it can suffice for a label,
+    also where no pattern matches. Mentions with the same last digits are
+    linked in a chain, so a number repeated n times has n - 1 skip factors.
     """
     nodes = mentions(text)
+    if not nodes:
+        return []
     labels = _labels(nodes, base)
-    same: dict[str, int] = {}
     skips, last = [], {}
     for i, (_, _, digits) in enumerate(nodes):
         tail = digits[-SAME_DIGITS:]
         if tail in last:
             skips.append((last[tail], i))
         last[tail] = i
-        same[tail] = max(same.get(tail, 0), labels[i])
-    if not any(label == 0 and same[n[2][-SAME_DIGITS:]] for label, n in zip(labels, nodes, strict=True)):
-        return []
     k = len(LABELS)
     node = np.tile(np.array(field["prior"]), (len(nodes), 1))
     for i, (start, end, digits) in enumerate(nodes):
@@ -160,13 +157,13 @@ def linked_spans(text: str, base: list[Span], field: dict, rounds: int = 20) ->
         if not label:
             node[i] *= min(1.0, 4.0 / max(4.0, -node[i].min()))
     chain = [(i, i + 1) for i in range(len(nodes) - 1)]
-    a, b = np.array(chain + skips).T
+    a, b = np.array(chain + skips, int).reshape(-1, 2).T
     factor = np.concatenate([np.tile(field["chain"], (len(chain), 1, 1)), np.tile(np.eye(k) * field["skip"], (len(skips), 1, 1))])
     source, target = np.r_[a, b], np.r_[b, a]
     factor = np.concatenate([factor, factor.transpose(0, 2, 1)])
     back = np.r_[np.arange(len(a)) + len(a), np.arange(len(a))]
     sent = np.zeros((len(source), k))
-    for _ in range(rounds):
+    for _ in range(rounds if len(a) else 0):
         belief = node.copy()
         np.add.at(belief, target, sent)
         held = (belief[source] - sent[back])[:, :, None] + factor
@@ -190,16 +187,13 @@ def _joined(spans: list[Span]) -> str:
 def personal_data(text: Column, field: dict) -> Column:
     """Struct column of counts by pattern, a digest of the pattern spans, and all spans."""
     kind = "struct<" + ",".join(f"n_{k}:bigint" for k in KINDS) + ",base_sha256:string,spans:string>"
-    nothing = (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
 
     @F.arrow_udf(kind)
     def find(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            base = exact_spans(text or "")
-            if not base:
-                rows.append(nothing)
-                continue
+            text = text or ""
+            base = exact_spans(text)
             spans = sorted([*base, *linked_spans(text, base, field)], key=lambda s: (KINDS.index(s[0]), s[1]))
             count = Counter(k for k, _, _ in base)
             rows.append((*(count[k] for k in KINDS), hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))

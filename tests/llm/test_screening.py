@@ -104,3 +104,12 @@ def test_repeated_number_is_linked(spark):
     assert rows[100].base_sha256 == hashlib.sha256(b"phone:12:29").hexdigest() and rows[100].n_phone == 1
     assert rows[None].spans == "" and rows[None].n_email == 0
     assert pii.personal_data_report(docs.limit(0)).collect() == []
+
+
+def test_numbers_without_a_full_match_are_labelled():
+    lines = [f"phone +1 ({100 + i}) 555-{1000 + i} and order 77{i:05d}" for i in range(100)]
+    field = pii.fit_field(lines)
+    assert pii.linked_spans("phone (013) 555-9871", [], field) == [("phone", 6, 20)]
+    assert pii.linked_spans("order 7712345", [], field) == pii.linked_spans("no number", [], field) == []
+    text = "a.b@c.de, phone (013) 555-9871, order 7712345"
+    assert pii.linked_spans(text, pii.exact_spans(text), field) == [("phone", 16, 30)]
