@@ -39,6 +39,8 @@ ASIDE_WORDS = frozenset(
     "tags teaser toolbar tracking widget".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Words that tell an article's header from that of the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 #: How strongly such surroundings speak for or against a block, beside what the classifier says, in log-odds.
 SURROUNDINGS = 6.0
 #: Cost of separating blocks that follow each other, and neighbours under one element.
@@ -59,23 +61,63 @@ class Block(NamedTuple):
     features: tuple[float, ...]
 
 
-def _place(name: str, attributes: str, outer: int) -> int:
-    """An aside within an article is an aside; an article's own header belongs to it."""
-    if attributes and (_HIDDEN.search(attributes) or _words(attributes) & ASIDE_WORDS):
-        return -1
-    if name in ASIDE and not (name == "header" and outer > 0):
+class Element(NamedTuple):
+    """An element's name, the number of the one around it, whether it is hidden, and the words of its class, id and role."""
+
+    name: str
+    outer: int
+    hidden: bool
+    words: frozenset[str]
+
+
+def _place(element: Element, outer: int, wraps: bool) -> int:
+    """An aside within an article is an aside; an article's own header belongs to it, and what wraps the page is none."""
+    if element.hidden:
         return -1
-    return 1 if name in MAIN and outer >= 0 else outer
+    if not wraps:
+        own = outer > 0 or element.words & ARTICLE_WORDS
+        if element.words & ASIDE_WORDS - ({"header"} if own else set()):
+            return -1
+        if element.name in ASIDE and not (element.name == "header" and own):
+            return -1
+    return 1 if element.name in MAIN and outer >= 0 else outer
+
 
+def _places(elements: list[Element], held: list[int]) -> list[int]:
+    """Place of every element; ``held`` is the length of the text directly in each.
 
-def _words(attributes: str) -> set[str]:
-    return {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+    What surrounds <main> wraps the page, and so does what surrounds the first
+    article, or else the first <h1>, along with most of the text. A box of
+    related articles or of comments does not.
+    """
+    held = list(held)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].outer] += held[i]
+    first: dict[str, int] = {}
+    for i, e in enumerate(elements):
+        first.setdefault(e.name, i)
+    core = next((name for name in ("main", "article", "h1") if name in first), None)
+    wraps = {i for i, e in enumerate(elements) if e.name in ("html", "body")}
+    at = elements[first[core]].outer if core else 0
+    while at:
+        if core == "main" or 2 * held[at] > held[0]:
+            wraps.add(at)
+        at = elements[at].outer
+    places = [0]
+    for i, e in enumerate(elements[1:], 1):
+        places.append(_place(e, places[e.outer], i in wraps))
+    return places
+
+
+def _words(attributes: str) -> frozenset[str]:
+    return frozenset(w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()))
 
 
 def blocks(html: str) -> list[Block]:
     """Blocks with text in page order. Unclosed and misplaced tags are tolerated."""
     found: list[Block] = []
-    stack = [("", 0, 0, False, False)]  # name, place, number, unseen, within a link
+    stack = [("", 0, 0, False, False)]  # name, element, number of its block's element, unseen, within a link
+    elements, held = [Element("", 0, False, frozenset())], [0]
     open_tags: dict[str, int] = {}
     parts: list[str] = []
     linked = number = at = heading = 0
@@ -90,6 +132,7 @@ def blocks(html: str) -> list[Block]:
                 1.0, min(words, 200) ** 0.5 / 5, min(1.0, linked / len(text)), min(stops / words, 1.0), float(text[-1] in ".!?:"), float(heading),
             )
             found.append(Block(text, stack[-1][1], stack[-1][2], features))
+            held[stack[-1][1]] += len(text)
         parts.clear()
         linked = 0
 
@@ -136,13 +179,16 @@ def blocks(html: str) -> list[Block]:
             continue
         if name not in INLINE and open_tags.get("p") and stack[-1][0] == "p":
             open_tags[stack.pop()[0]] -= 1
-        _, place, parent, unseen, link = stack[-1]
+        _, outer, parent, unseen, link = stack[-1]
         number += 1
+        elements.append(Element(name, outer, bool(_HIDDEN.search(attributes)), _words(attributes) if attributes else frozenset()))
+        held.append(0)
         own = parent if name in INLINE or name in ("p", "li") else number
-        stack.append((name, _place(name, attributes, place), own, unseen or name in UNSEEN, link or name == "a"))
+        stack.append((name, number, own, unseen or name in UNSEEN, link or name == "a"))
         open_tags[name] = open_tags.get(name, 0) + 1
     flush()
-    return found
+    places = _places(elements, held)
+    return [b._replace(place=places[b.place]) for b in found]
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -27,6 +27,21 @@ def test_pages_without_semantic_elements():
     assert len(lines) == 3 and lines[1] == "Short bit."
 
 
+def test_wrappers_of_the_page_are_no_asides():
+    body = "<p>" + "Plain words of an article, as they come. " * 12 + "</p>"
+    aside = "<div class=related><article><p>Another story, with many words and commas, for later.</p></article></div>"
+    for page in (
+        f"<body class='has-sidebar'><div>{body}</div>{aside}</body>",
+        f"<body><form id=page><h1>Title</h1><div>{body}</div>{aside}</form></body>",
+        f"<body><div class='sidebar-layout'><article>{body}</article>{aside}</div></body>",
+        f"<body><div class='widget'><main>{body}</main></div>{aside * 20}</body>",
+        f"<body><div class='article-header'><h1>Title</h1></div><div>{body}</div>{aside}</body>",
+    ):
+        text = H.main_text(page, WEIGHTS)
+        assert "Plain words" in text and "Another story" not in text, page
+        assert ("Title" in text) == ("Title" in page), page
+
+
 def test_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(300):
