@@ -138,11 +138,15 @@ def fit_references(
     """Reference text of each language from at most ``sample_docs`` labelled documents, ``letters`` long.
 
     Documents are chosen by the hash of their id and each gives an equal
-    share, so one long or odd document cannot fill a reference.
+    share, so one long or odd document cannot fill a reference. The share
+    starts at a place that another hash of the id chooses, so a header that
+    many documents begin with cannot fill it either.
     """
     share = letters // sample_docs
+    places = F.greatest(F.char_length(text_col) - 2 * share + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64(id_col, F.lit("place")), places) + 1).cast("int")
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, 2 * share).alias("text"), F.xxhash64(id_col).alias("h")
+        F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(2 * share)).alias("text"), F.xxhash64(id_col).alias("h")
     )
     sizes = docs.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(16 * sample_docs) / F.count("*")).alias("share"))
     rows = rows.join(broadcast_if_small(sizes), "lang").where(F.pmod("h", F.lit(1 << 30)) / (1 << 30) < F.col("share")).drop("share")

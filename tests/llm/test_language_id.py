@@ -45,3 +45,10 @@ def test_odd_rows(spark):
     assert got[90].score == 0 and all(0 <= r.score <= 1 for r in got.values())
     assert L.predict_languages(docs.limit(0)).collect() == []
     assert {r.lang_pred for r in L.predict_languages(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
+
+
+def test_shared_header_does_not_fill_the_reference(spark):
+    header = "this notice is shown above all pages " * 40
+    docs = spark.createDataFrame([(i, header + MODEL[1][1] * 1000, "bb") for i in range(20)], "doc_id long, text string, lang string")
+    (_, reference), = L.fit_references(docs)
+    assert reference.count("hund") > 5 * reference.count("notice")
