@@ -262,7 +262,7 @@ def load_codec(path: str) -> Codec:
         return Codec(file.read())
 
 
-def _shared(df: DataFrame, vocabulary: str | None) -> str:
+def share_vocabulary(df: DataFrame, vocabulary: str | None) -> str:
     """Send the vocabulary file to every executor; returns the name it has there."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     df.sparkSession.sparkContext.addFile(path)
@@ -271,7 +271,7 @@ def _shared(df: DataFrame, vocabulary: str | None) -> str:
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "ids", vocabulary: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each text; null and empty texts have none."""
-    name = _shared(docs, vocabulary)
+    name = share_vocabulary(docs, vocabulary)
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = load_codec(SparkFiles.get(name))
@@ -290,7 +290,7 @@ def encode_checked(
 
     Both come from one pass, so a task needs one Python worker and texts are not sent back and forth.
     """
-    name = _shared(docs, vocabulary)
+    name = share_vocabulary(docs, vocabulary)
 
     def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = load_codec(SparkFiles.get(name))
@@ -308,7 +308,7 @@ def encode_checked(
 
 def decode_ids(docs: DataFrame, ids_col: str = "ids", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``docs`` with the text of each list of token ids; null lists give an empty text."""
-    name = _shared(docs, vocabulary)
+    name = share_vocabulary(docs, vocabulary)
 
     def texts(ids: pa.Array) -> pa.Array:
         codec = load_codec(SparkFiles.get(name))
@@ -342,5 +342,5 @@ def token_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     One row per input row. Ids are hashed as little-endian 32-bit integers,
     texts as UTF-8; null texts are empty. Other columns are ignored.
     """
-    name = _shared(docs, vocabulary)
+    name = share_vocabulary(docs, vocabulary)
     return docs.select(F.col(id_col), round_trip(F.col(text_col), name).alias("r")).select(id_col, "r.*")

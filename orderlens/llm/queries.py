@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import bpe, decontamination, embedding_dedup, html_text, language_id, pii, quality, secrets, simhash, warc
+from orderlens.llm import (
+    bpe, decontamination, embedding_dedup, fill_in_middle, html_text, language_id, packing, pii, quality, secrets, simhash,
+    source_audit, warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +62,18 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is by what labelled documents teach."""
     return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged so that a model learns to fill gaps."""
+    return fill_in_middle.fill_in_middle_report(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words mark each."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2,048 tokens."""
+    return packing.packing_report(_table(spark, folder, "documents"))
