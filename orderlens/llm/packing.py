@@ -2,24 +2,52 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import load_codec, share_vocabulary
+from orderlens.llm.bpe import byte_symbols, load_codec, share_vocabulary
 from orderlens.session import materialize
 
+#: Stretches of text that the published vocabulary was made for; no token crosses their borders.
+STRETCHES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens cut into pieces at once, so that a batch of long texts does not fill a worker.
 BATCH_TOKENS = 1 << 22
 
 
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of a byte-level vocabulary file, whose tokens must be numbered in the order of their merges."""
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    vocab = {string: i for string, i in parts["model"]["vocab"].items() if string not in special}
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in parts["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path}: tokens are not numbered in the order of their merges")
+    ranks = {bytes(byte_of[symbol] for symbol in string): i for string, i in vocab.items()}
+    return tiktoken.Encoding("vocabulary", pat_str=STRETCHES, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(path: str, text: str) -> np.ndarray:
+    """Token ids of a text. Runs of white space too long for the fast encoder's pattern go to the other codec."""
+    try:
+        return load_encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return load_codec(path).encode(text)
+
+
 class Placement(NamedTuple):
     """Pieces ``first`` onwards of one length: ``each`` of them side by side from ``offset`` in each of ``bins`` sequences from ``start``."""
 
@@ -166,7 +194,7 @@ def cut_pieces(
     schema = f"struct<{','.join(fields)}>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, seen, end = load_codec(SparkFiles.get(name)), np.zeros(capacity + 1, np.int64), np.uint32(end_id).tobytes()
+        path, seen, end = SparkFiles.get(name), np.zeros(capacity + 1, np.int64), np.uint32(end_id).tobytes()
 
         def rows(batch: pa.RecordBatch, held: list[tuple[int, bytes]]) -> pa.RecordBatch:
             row = np.array([r for r, _ in held])
@@ -189,7 +217,8 @@ def cut_pieces(
 
         for batch in batches:
             held, size = [], 0
-            for row, ids in enumerate(codec.encode_all(t.as_py() for t in batch.column("text"))):
+            for row, text in enumerate(batch.column("text")):
+                ids = encode(path, text.as_py() or "")
                 held.append((row, ids.tobytes() + end))
                 size += len(ids)
                 if size > BATCH_TOKENS:
@@ -197,7 +226,6 @@ def cut_pieces(
                     held, size = [], 0
             if held:
                 yield rows(batch, held)
-        codec.forget()
 
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.spark_partition_id().alias("task"))
     return texts.mapInArrow(cut, schema)

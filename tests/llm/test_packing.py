@@ -111,3 +111,9 @@ def test_report_on_empty_table(spark):
     found = packing.packing_report(docs)
     assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert found.count() == 0
+
+
+def test_very_long_white_space_is_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 1_500_000 + "b<|endoftext|>"
+    assert packing.encode(path, text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
