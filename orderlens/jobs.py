@@ -18,11 +18,16 @@ from orderlens.models import learners as L
 from orderlens.models import training as TR
 from orderlens.models import workflows as WF
 from orderlens.plans import analytics as A
+from orderlens.plans import audit as AU
+from orderlens.plans import buyers as BU
+from orderlens.plans import cities as CI
+from orderlens.plans import deliveries as DE
+from orderlens.plans import drift as DR
 from orderlens.plans import metrics as M
 from orderlens.plans import features as FE
 from orderlens.plans import profiling as P
 from orderlens.plans import splits as SP
-from orderlens.schemas import CATEGORICAL_FEATURES, EXPLORATION_CATEGORICAL, EXPLORATION_NUMERIC
+from orderlens.schemas import CATEGORICAL_FEATURES, EXPLORATION_CATEGORICAL, EXPLORATION_NUMERIC, NUMERIC_FEATURES
 from orderlens.session import files_version, materialize, new_run_dir, path_exists, shared_dir
 from orderlens.sources.tables import TableBundle, ingest_raw_tables as _ingest, load_tables
 
@@ -450,9 +455,13 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _two_way(spark: SparkSession, folder: str) -> DataFrame:
+    return _cached(_key(spark, folder, "time-parts"),
+                   lambda: materialize(SP.with_time_split(delivery_dataset(spark, folder), 0.2)))
+
+
 def _time_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    split = _cached(_key(spark, folder, "time-parts"),
-                    lambda: materialize(SP.with_time_split(delivery_dataset(spark, folder), 0.2)))
+    split = _two_way(spark, folder)
     return split.where(F.col("split") == "train").drop("split"), split.where(F.col("split") == "test").drop("split")
 
 
@@ -584,3 +593,65 @@ def seller_late_rate(spark: SparkSession, folder: str, min_n: int = 30) -> DataF
 
 def delivery_time_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return A.delivery_time_by_state(_t(spark, folder, ORDER_TABLES))
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return A.payment_mix_by_month(_t(spark, folder, ["shop_orders", "order_payments"]))
+
+
+# ---------------------------------------------------------------- operations
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far features and late rate moved from the training period to the latest orders."""
+    return DR.feature_drift(_two_way(spark, folder), ("late", *NUMERIC_FEATURES), CATEGORICAL_FEATURES)
+
+
+def score_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the orders still on their way with the stored bundle and write the scored table, riskiest first."""
+    t = _t(spark, folder, MODEL_TABLES)
+    as_of = t.shop_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    scored = WF.score_open_orders(production_bundle(spark, folder), FE.build_open_orders(t), as_of)
+    return _written(spark, scored, "scored-open-orders").orderBy(F.desc(B.RISK), "order_id")
+
+
+def promise_padding_by_route(spark: SparkSession, folder: str, on_time_target: float = 0.95, min_n: int = 100) -> DataFrame:
+    return DE.promise_padding_by_route(_t(spark, folder, [*ORDER_TABLES, "order_items", "sellers"]), on_time_target, min_n)
+
+
+def audit_raw_tables(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Count what fails each check of the raw tables and write the failing rows, by default to a fresh shared folder."""
+    return AU.audit_raw_tables(load_tables(spark, folder), out_folder or new_run_dir(spark, "audit"))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return BU.cohort_retention(_t(spark, folder, ORDER_TABLES))
+
+
+def late_rate_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return DE.late_rate_subtotals(exploration_dataset(spark, folder))
+
+
+def seller_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    return DE.seller_track_record(_t(spark, folder, ["shop_orders", "order_items"]))
+
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return DE.late_delivery_causes(_t(spark, folder, ["shop_orders", "order_items"]))
+
+
+def uniform_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    return CI.uniform_city_names(_t(spark, folder, ["order_customers", "sellers", "geolocation"]))
+
+
+def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one summary of buyers per day and count the different buyers of the last day, week, month and year from these."""
+    return BU.active_buyers(materialize(BU.daily_buyers(_t(spark, folder, ORDER_TABLES)), "daily-buyers"))
+
+
+def benchmark_calibration_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return WF.benchmark_calibration_curves(_three_way(spark, folder), _benchmark(spark, folder))
+
+
+def describe_modelling_table(spark: SparkSession, folder: str) -> DataFrame:
+    return P.describe_modelling_table(delivery_dataset(spark, folder), ("late", *NUMERIC_FEATURES))

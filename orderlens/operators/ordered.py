@@ -1,18 +1,16 @@
 """Global order without a single partition.
 
 ``Window.orderBy`` with no partition moves every row to one task. These
-helpers instead cut the sort order into buckets, number and sum rows inside
-each bucket with a window partitioned by bucket, and add the bucket's
-offset, taken from a prefix sum over the per-bucket totals. The per-bucket
-table has one row per bucket, so broadcasting it is bounded by the bucket
-count, not by the data.
-
-Bucket boundaries are full sort keys drawn once from a bounded sample and
-turned into literals, so a hot value of the leading key is still split by
-the later keys, and every branch of the plan assigns the same bucket to a
-row however often it is recomputed. Any boundaries give the same exact
-answer. The sort key should be a total order (end it with a unique column)
-for positions to be deterministic; key columns must not be NULL.
+helpers instead cut the rows into ranges of the sort order, sort each range
+in its own task and write it with the number of its range and each row's
+place in it. Adding what stands in earlier ranges, a table of one row per
+range, turns places and sums within a range into those of the whole table.
+
+Spark picks the ranges from a sample of full sort keys, so a hot value of the
+leading key is still split by the later keys. Any ranges give the same exact
+answer, and since the sorted rows are written, every later step sees the same
+ones. The sort key should be a total order (end it with a unique column) for
+positions to be deterministic.
 """
 
 from __future__ import annotations
@@ -23,12 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import materialize
+
+# Number of a row's range and, in the lower 33 bits, its place in that range.
+ROW = "_row_in_order"
 BUCKET = "_bucket"
-SAMPLE_PER_BUCKET = 20
-# Buckets are sized to the data: about this many rows each, at most the
-# shuffle partition count. A bucket is one task's window sort, so this also
-# bounds the rows any single task orders.
-ROWS_PER_BUCKET = 100_000
 
 
 @dataclass(frozen=True)
@@ -54,61 +51,16 @@ def _keys(order: Sequence) -> list[SortKey]:
     return out
 
 
-def _before(keys: list[SortKey], bound: list[Column]) -> Column:
-    """Whether the row sorts strictly before the boundary key (lexicographic, with directions)."""
-    expr = None
-    for k, b in reversed(list(zip(keys, bound))):
-        c = F.col(k.column)
-        strictly = (c > b) if k.descending else (c < b)
-        expr = strictly if expr is None else (strictly | ((c == b) & expr))
-    return expr
-
-
-def bucket_column(df: DataFrame, order: Sequence, n_buckets: int | None = None, seed: int = 7) -> Column:
-    """A deterministic bucket number (0-based, non-decreasing in sort order) for each row.
+def write_in_order(df: DataFrame, order: Sequence, n_buckets: int | None = None) -> DataFrame:
+    """``df`` written in ``order``, with the number of each row's range and its place there.
 
-    Runs one count and, when more than one bucket is needed, one bounded
-    sample to pick boundaries; the sample brought to the driver holds at
-    most ``2 x SAMPLE_PER_BUCKET`` rows per bucket. Without ``n_buckets`` the
-    count is about one bucket per ``ROWS_PER_BUCKET`` rows, capped at the
-    shuffle partition count.
+    Without ``n_buckets`` there are as many ranges as shuffle partitions, or
+    fewer where adaptive execution finds them small.
     """
-    keys = _keys(order)
-    spark = df.sparkSession
-    rows = df.count()
-    if n_buckets:
-        n_target = n_buckets
-    else:
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        n_target = min(cap, -(-rows // ROWS_PER_BUCKET))
-    if n_target <= 1 or rows == 0:
-        return F.lit(0)
-    want = n_target * SAMPLE_PER_BUCKET
-    frac = min(1.0, 2.0 * want / rows)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    sample = (
-        df.select(*[F.col(k.column).cast("string").alias(k.column) for k in keys] + [F.col(k.column).alias(f"_o{i}") for i, k in enumerate(keys)])
-        .sample(fraction=frac, seed=seed)
-        .orderBy(*[(F.col(f"_o{i}").desc() if k.descending else F.col(f"_o{i}").asc()) for i, k in enumerate(keys)])
-        .select(*[k.column for k in keys]).collect()
-    )
-    if not sample:
-        return F.lit(0)
-    step = max(1, len(sample) // n_target)
-    picked = []
-    for i in range(step, len(sample), step):
-        b = tuple(sample[i])
-        if not picked or picked[-1] != b:
-            picked.append(b)
-    bounds = [[F.lit(v).cast(types[k.column]) for k, v in zip(keys, b)] for b in picked]
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
+    sort = [k.expr() for k in _keys(order)]
+    ranges = df.repartitionByRange(n_buckets, *sort) if n_buckets else df.repartitionByRange(*sort)
+    numbered = ranges.sortWithinPartitions(*sort).withColumn(ROW, F.monotonically_increasing_id())
+    return materialize(numbered, "in-order").withColumn(BUCKET, F.shiftright(ROW, 33))
 
 
 def with_running_totals(
@@ -118,45 +70,41 @@ def with_running_totals(
     position: str | None = "_pos",
     n_buckets: int | None = None,
     total: str | None = None,
+    maxima: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add a 0-based global position and inclusive running sums in ``order``.
+    """Add a 0-based global position and inclusive running sums and maxima in ``order``.
 
     ``order`` lists column names, ``(name, 'desc')`` pairs or :class:`SortKey`;
-    ``sums`` maps an output name to the column to accumulate. With ``total``,
+    ``sums`` and ``maxima`` map an output name to the column to accumulate. With ``total``,
     the table's row count is added as that column, taken from the same
     per-bucket totals.
     """
-    keys = _keys(order)
-    sums = dict(sums or {})
-    value_cols = {f"_v_{k}": v for k, v in sums.items()}
-    keyed = df.select("*", bucket_column(df, keys, n_buckets).alias(BUCKET),
-                      *[v.alias(k) for k, v in value_cols.items()])
-
-    totals = keyed.groupBy(BUCKET).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(k).alias(f"_t{k}") for k in value_cols]
+    sums, maxima = dict(sums or {}), dict(maxima or {})
+    value_cols = {f"_v_{k}": v for k, v in (sums | maxima).items()}
+    merge = {f"_v_{k}": F.sum if k in sums else F.max for k in sums | maxima}
+    rows = write_in_order(df.select("*", *[v.alias(k) for k, v in value_cols.items()]), order, n_buckets)
+    totals = rows.groupBy(BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"), *[merge[k](k).alias(f"_t{k}") for k in value_cols]
     )
-    # One row per bucket: the windows over it are tiny.
+    # One row per range: the windows over it are tiny.
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         BUCKET,
         F.sum("_n").over(Window.partitionBy()).alias("_all_n"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_t{k}").over(before), F.lit(0)).alias(f"_off{k}") for k in value_cols],
-    )
-
-    within = Window.partitionBy(BUCKET).orderBy(*[k.expr() for k in keys])
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = keyed.select(
-        "*",
-        (F.row_number().over(within) - 1).alias("_local_pos"),
-        *[F.sum(k).over(running).alias(f"_r{k}") for k in value_cols],
+        *[merge[k](f"_t{k}").over(before).alias(f"_off{k}") for k in value_cols],
     )
+    running = Window.partitionBy(BUCKET).orderBy(ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select("*", *[merge[k](k).over(running).alias(f"_r{k}") for k in value_cols])
     out = local.join(F.broadcast(offsets), BUCKET, "inner")
     extra = []
     if position:
-        extra.append((F.col("_off_n") + F.col("_local_pos")).cast("bigint").alias(position))
-    for name, k in zip(sums, value_cols):
-        extra.append((F.col(f"_off{k}") + F.col(f"_r{k}")).alias(name))
+        place = F.col(ROW) - F.shiftleft(F.col(BUCKET), 33)
+        extra.append((F.col("_off_n") + place).cast("bigint").alias(position))
+    for name in sums:
+        extra.append((F.coalesce(F.col(f"_off_v_{name}"), F.lit(0)) + F.col(f"_r_v_{name}")).alias(name))
+    for name in maxima:
+        extra.append(F.greatest(f"_off_v_{name}", f"_r_v_{name}").alias(name))
     if total:
         extra.append(F.col("_all_n").cast("bigint").alias(total))
     return out.select(*df.columns, *extra)
@@ -172,27 +120,24 @@ def with_previous(
 ) -> DataFrame:
     """``lag(value)`` within ``partition`` in ``order``, without one task per hot group.
 
-    Buckets cut the global ``(partition, *order)`` order; inside a bucket a
-    plain lag is used, and the first row of each bucket takes the last row
-    of the previous non-empty bucket when it belongs to the same group.
-    ``order`` must end with a unique column.
+    Inside a range of the global ``(partition, *order)`` order a plain lag is
+    used, and the first row of each range takes the last row of the previous
+    range when it belongs to the same group. ``order`` must end with a unique
+    column.
     """
-    keys = _keys([partition, *order])
-    keyed = df.select("*", bucket_column(df, keys, n_buckets).alias(BUCKET))
-    sort = [k.expr() for k in keys]
-    within = Window.partitionBy(BUCKET).orderBy(*sort)
-    local = keyed.select(
+    rows = write_in_order(df, [partition, *order], n_buckets)
+    within = Window.partitionBy(BUCKET).orderBy(ROW)
+    local = rows.select(
         "*",
         F.lag(partition).over(within).alias("_prev_group"),
         F.lag(value).over(within).alias("_prev_value"),
         (F.row_number().over(within) == 1).alias("_first"),
     )
-    last_key = F.struct(*[F.col(k.column) for k in keys])
-    tails = keyed.groupBy(BUCKET).agg(
-        F.max_by(F.col(partition), last_key).alias("_tail_group"),
-        F.max_by(F.col(value), last_key).alias("_tail_value"),
+    tails = rows.groupBy(BUCKET).agg(
+        F.max_by(F.col(partition), F.col(ROW)).alias("_tail_group"),
+        F.max_by(F.col(value), F.col(ROW)).alias("_tail_value"),
     )
-    # Carry the previous non-empty bucket's last row; one row per bucket.
+    # Carry the previous range's last row; one row per range.
     prior = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(
         BUCKET,
@@ -204,3 +149,34 @@ def with_previous(
     same_across = F.when(F.col("_carry_group") == F.col(partition), F.col("_carry_value"))
     prev = F.when(F.col("_first"), same_across).otherwise(same_in_bucket)
     return joined.select(*df.columns, prev.alias(output))
+
+
+def with_counts_up_to(
+    df: DataFrame, groups: Sequence[str], value: str, counts: dict[str, Column] | None = None
+) -> DataFrame:
+    """Per group and distinct value, how many of the group's rows have that value or a smaller one.
+
+    Returns the groups, the value and, for each name in ``counts`` (an
+    aggregate; by default ``n``, the number of rows), ``name_upto`` and
+    ``name_total``. Any order statistic or share of a group is then one
+    aggregate over these rows, however many rows one group holds. NULL
+    values are left out; NULL groups are groups.
+    """
+    counts = counts or {"n": F.count(F.lit(1))}
+    groups = list(groups)
+    per_value = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(*[c.alias(k) for k, c in counts.items()])
+    running = with_running_totals(per_value, [*groups, value], {f"{k}_upto": F.col(k) for k in counts}, position=None)
+    whole = running.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(
+        *[F.sum(k).alias(f"{k}_total") for k in counts], *[F.min(F.col(f"{k}_upto") - F.col(k)).alias(f"_before_{k}") for k in counts]
+    )
+    same = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups]
+    return running.join(whole, same).select(
+        *groups, value, *[(F.col(f"{k}_upto") - F.col(f"_before_{k}")).alias(f"{k}_upto") for k in counts], *[f"{k}_total" for k in counts]
+    )
+
+
+def median_of(value: str, n: str = "n") -> Column:
+    """Exact median as an aggregate over rows of :func:`with_counts_up_to`; the mean of the middle two for an even count."""
+    twice, total = F.col(f"{n}_upto") * 2, F.col(f"{n}_total")
+    low, high = F.min(F.when(twice >= total, F.col(value))), F.min(F.when(twice > total, F.col(value)))
+    return (low + high) / 2

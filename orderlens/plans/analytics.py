@@ -463,3 +463,17 @@ def delivery_time_by_state(t: TableBundle) -> DataFrame:
     return stats.join(wide, "customer_state", "left").select(
         "customer_state", "orders", "mean_days", "median_days", "p90_days", "late_share"
     )
+
+
+def payment_mix_by_month(t: TableBundle) -> DataFrame:
+    """Payments per purchase month, type and number of instalments, with their shares of the month and of the type.
+
+    Every payment row of a known order counts once, whatever the order's status.
+    """
+    months = t.shop_orders.select("order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
+    mix = t.order_payments.join(months, "order_id").groupBy("month", "payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"), F.coalesce(exact_sum("payment_value"), F.lit(0.0)).alias("payment_value")
+    )
+    # Windows over the counted combinations: a few hundred rows a month.
+    of_month, of_type = (F.sum("payments").over(Window.partitionBy(*keys)) for keys in (["month"], ["month", "payment_type"]))
+    return mix.select("*", (of_type / of_month).alias("type_share"), (F.col("payments") / of_type).alias("installment_share"))

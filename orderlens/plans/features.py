@@ -33,8 +33,8 @@ DELIVERED = "delivered"
 # ---------------------------------------------------------------- orders
 
 
-def late_label(orders: DataFrame) -> DataFrame:
-    """Delivered orders with a delivery date and a promise, labelled late.
+def late_label(orders: DataFrame, *also: str) -> DataFrame:
+    """Delivered orders with a delivery date and a promise, labelled late, with further columns if named.
 
     ``late`` is 1 when the delivery instant is strictly after the promised
     instant. The promise is a midnight, so delivery during the promised day
@@ -49,7 +49,7 @@ def late_label(orders: DataFrame) -> DataFrame:
         .select(
             "order_id", "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date",
             (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
-            .cast("int").alias("late"),
+            .cast("int").alias("late"), *also,
         )
     )
 
@@ -279,9 +279,12 @@ def geo_distance(t: TableBundle) -> DataFrame:
 
 
 def _order_base(t: TableBundle, extended: bool) -> DataFrame:
-    labelled = late_label(t.shop_orders).select(
-        *ID_COLUMNS[:2], "order_purchase_timestamp", "late", *purchase_time_columns()
-    )
+    return _with_features(t, late_label(t.shop_orders), extended)
+
+
+def _with_features(t: TableBundle, orders: DataFrame, extended: bool = False) -> DataFrame:
+    """``orders`` with all that was known at their purchase."""
+    labelled = orders.select("*", *purchase_time_columns())
     if extended:
         lines = _line_rollup(
             t.order_items, t.products, product_categories(t.products, t.category_translation, fallback=None)
@@ -317,6 +320,22 @@ def build_delivery_dataset(t: TableBundle) -> DataFrame:
     )
 
 
+def build_open_orders(t: TableBundle) -> DataFrame:
+    """Orders still on their way, with the features of the modelling table.
+
+    Canceled and unavailable orders will not arrive and are left out. An order
+    without lines, payments or customer keeps its row with NULL there.
+    """
+    closed = F.col("order_status").isin(DELIVERED, "canceled", "unavailable")
+    orders = t.shop_orders.where(~closed).select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date"
+    )
+    return _with_features(t, orders).select(
+        "order_id", "customer_unique_id", "primary_seller_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date",
+        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], *CATEGORICAL_FEATURES,
+    )
+
+
 def build_exploration_dataset(t: TableBundle) -> DataFrame:
     """The wider profiling table: modelling features plus ship-by spread, categories and cities, no ids."""
     base = _order_base(t, extended=True)

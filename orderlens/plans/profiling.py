@@ -103,6 +103,24 @@ def approx_describe_features(df: DataFrame, columns: Sequence[str], accuracy: in
     return _describe(df, columns, lambda long, probs: approx_quantiles(long, probs, accuracy=accuracy))
 
 
+def describe_modelling_table(df: DataFrame, columns: Sequence[str], time: str = "order_purchase_timestamp") -> DataFrame:
+    """:func:`describe_features` of ``columns`` and, as naive times in columns of their own, the same of the purchase time.
+
+    Times are rounded down to the second. They have no standard deviation.
+    """
+    numbers = ("mean", "std", "min", "q25", "q50", "q75", "max")
+    seconds = df.select(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)).alias(time))
+    when = describe_features(seconds, [time])
+
+    def moment(name: str) -> Column:
+        return F.timestamp_add("SECOND", F.floor(name), F.lit("1970-01-01").cast("timestamp_ntz")).alias(f"{name}_time")
+
+    times = [moment(n) for n in ("mean", "min", "q25", "q50", "q75", "max")]
+    when = when.select(F.col("feature").alias("column"), "count", *[F.lit(None).cast("double").alias(n) for n in numbers], *times)
+    rest = describe_features(df, columns).withColumnRenamed("feature", "column")
+    return when.unionByName(rest, allowMissingColumns=True)
+
+
 def clipped_histograms(df: DataFrame, columns: Sequence[str], q: float = 0.99, bins: int = 40) -> DataFrame:
     """Equal-width histogram of each column after capping it at its exact ``q`` quantile."""
     long = long_values(df, columns)

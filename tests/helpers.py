@@ -1,5 +1,7 @@
 """Frame comparison used by the tests."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 
@@ -7,6 +9,8 @@ import pandas as pd
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if out[c].map(lambda v: isinstance(v, date)).any():
+            out[c] = pd.to_datetime(out[c])
         if out[c].dtype == object:
             out[c] = out[c].astype(object).where(out[c].notna(), None).map(lambda v: "\x00" if v is None else str(v))
         elif pd.api.types.is_datetime64_any_dtype(out[c]):

@@ -3,11 +3,11 @@
 import pytest
 
 from orderlens import jobs
-from orderlens.plans import analytics_sql, features_sql, profiling_sql
+from orderlens.plans import analytics_sql, features_sql, operations_sql, profiling_sql
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
-CASES = [(m, name[: -len("_SQL")].lower()) for m in (features_sql, analytics_sql, profiling_sql)
+CASES = [(m, name[: -len("_SQL")].lower()) for m in (features_sql, analytics_sql, profiling_sql, operations_sql)
          for name in dir(m) if name.endswith("_SQL") and not name.startswith("_")
          and hasattr(jobs, name[: -len("_SQL")].lower())]
 
