@@ -33,6 +33,15 @@ DELIVERED = "delivered"
 # ---------------------------------------------------------------- orders
 
 
+def with_known_delivery(orders: DataFrame) -> DataFrame:
+    """Delivered orders whose delivery date and promise are known."""
+    return orders.where(
+        (F.col("order_status") == DELIVERED)
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    )
+
+
 def late_label(orders: DataFrame, *also: str) -> DataFrame:
     """Delivered orders with a delivery date and a promise, labelled late, with further columns if named.
 
@@ -40,17 +49,9 @@ def late_label(orders: DataFrame, *also: str) -> DataFrame:
     instant. The promise is a midnight, so delivery during the promised day
     is late and delivery exactly at midnight is on time.
     """
-    return (
-        orders.where(
-            (F.col("order_status") == DELIVERED)
-            & F.col("order_delivered_customer_date").isNotNull()
-            & F.col("order_estimated_delivery_date").isNotNull()
-        )
-        .select(
-            "order_id", "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date",
-            (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
-            .cast("int").alias("late"), *also,
-        )
+    return with_known_delivery(orders).select(
+        "order_id", "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("int").alias("late"), *also,
     )
 
 

@@ -58,6 +58,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Status messages about orders, as they arrive. They are a log beside the export, not one of its tables.
+ORDER_UPDATES_SCHEMA = _schema(
+    ("update_id", T.LongType()), ("order_id", S), ("order_status", S), ("event_time", TS), ("arrived_at", TS),
+    ("order_estimated_delivery_date", TS),
+)
+
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
 # Leading columns of the modelling table, before the features.
