@@ -14,6 +14,7 @@ import re
 from collections import deque
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements, and words in class names and ids, around text that does not belong to an article.
 ASIDE = frozenset("nav footer aside form menu dialog header fieldset".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment commenter commentlist comments consent cookie cookies copyright disqus "
     "footer form gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
-    "promotion recommended related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe subscription "
+    "promotion recommended related reply replies respond responses share sharing sidebar signup social sponsor sponsored subscribe subscription "
     "tags teaser toolbar tracking widget".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Words that make an article an aside if another article of the page holds more text.
+LESSER_WORDS = frozenset("ad ads advert comment comments promo promoted recommended related replies reply sponsored teaser widget".split())
+#: Elements whose end tag may be missing: what opens them ends the elements named first, but not beyond those named second.
+ENDED_BY_NEXT = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr", "caption", "colgroup"}, {"table"}),
+    "thead": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}),
+}
 #: Words that tell an article's header from that of the site.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 #: How strongly such surroundings speak for or against a block, beside what the classifier says, in log-odds.
@@ -70,17 +80,24 @@ class Element(NamedTuple):
     words: frozenset[str]
 
 
-def _place(element: Element, outer: int, wraps: bool) -> int:
-    """An aside within an article is an aside; an article's own header belongs to it, and what wraps the page is none."""
+def _place(element: Element, outer: int, wraps: bool, lesser: bool) -> int:
+    """An aside within an article is an aside; an article's own header belongs to it, and what wraps the page is none.
+
+    The class of an article says what it is about or how the page is laid out.
+    Only for articles that are not the page's largest does it tell a comment or
+    a teaser.
+    """
     if element.hidden:
         return -1
+    if element.name in MAIN:
+        return -1 if outer < 0 or lesser and element.words & LESSER_WORDS else 1
     if not wraps:
         own = outer > 0 or element.words & ARTICLE_WORDS
         if element.words & ASIDE_WORDS - ({"header"} if own else set()):
             return -1
         if element.name in ASIDE and not (element.name == "header" and own):
             return -1
-    return 1 if element.name in MAIN and outer >= 0 else outer
+    return outer
 
 
 def _places(elements: list[Element], held: list[int]) -> list[int]:
@@ -88,7 +105,8 @@ def _places(elements: list[Element], held: list[int]) -> list[int]:
 
     What surrounds <main> wraps the page, and so does what surrounds the first
     article, or else the first <h1>, along with most of the text. A box of
-    related articles or of comments does not.
+    related articles or of comments does not. An article within another that
+    holds most of the text elsewhere is a comment, as the standard has it.
     """
     held = list(held)
     for i in range(len(elements) - 1, 0, -1):
@@ -103,9 +121,15 @@ def _places(elements: list[Element], held: list[int]) -> list[int]:
         if core == "main" or 2 * held[at] > held[0]:
             wraps.add(at)
         at = elements[at].outer
-    places = [0]
+    largest = max((held[i] for i, e in enumerate(elements) if e.name == "article"), default=0)
+    places, around = [0], [0]
     for i, e in enumerate(elements[1:], 1):
-        places.append(_place(e, places[e.outer], i in wraps))
+        article = around[e.outer]
+        around.append(i if e.name == "article" else article)
+        if e.name == "article" and article and 2 * held[i] < held[article]:
+            places.append(-1)
+        else:
+            places.append(_place(e, places[e.outer], i in wraps, e.name == "article" and held[i] < largest))
     return places
 
 
@@ -179,6 +203,13 @@ def blocks(html: str) -> list[Block]:
             continue
         if name not in INLINE and open_tags.get("p") and stack[-1][0] == "p":
             open_tags[stack.pop()[0]] -= 1
+        if name in ENDED_BY_NEXT:
+            ended, scope = ENDED_BY_NEXT[name]
+            if any(map(open_tags.get, ended)):
+                top = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in ended or stack[i][0] in scope), 0)
+                if stack[top][0] in ended:
+                    while len(stack) > top:
+                        open_tags[stack.pop()[0]] -= 1
         _, outer, parent, unseen, link = stack[-1]
         number += 1
         elements.append(Element(name, outer, bool(_HIDDEN.search(attributes)), _words(attributes) if attributes else frozenset()))
@@ -259,11 +290,14 @@ def main_text(html: str, weights: list[float]) -> str:
 def fit_weights(pages: DataFrame, html_col: str = "html", sample_pages: int = 1000) -> list[float]:
     """Learn from blocks whose elements say what they are how content looks when they do not.
 
-    Logistic regression on the blocks of about ``sample_pages`` pages, the
-    first 200 of each. Both kinds of block weigh the same.
+    Logistic regression on the blocks of about ``sample_pages`` pages, at most
+    200 of each, chosen by the hash of their text. Both kinds of block weigh
+    the same.
     """
     def measure(texts: pa.Array) -> pa.Array:
-        rows = [[[*b.features, float(b.place > 0)] for b in blocks(t) if b.place][:200] for t in texts.to_pylist()]
+        marked = ([b for b in blocks(t) if b.place] for t in texts.to_pylist())
+        chosen = (sorted(found, key=lambda b: crc32(b.text.encode()))[:200] for found in marked)
+        rows = [[[*b.features, float(b.place > 0)] for b in found] for found in chosen]
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
     sample = content_sample(pages, html_col, sample_pages)

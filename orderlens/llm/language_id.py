@@ -93,7 +93,7 @@ def phrase_bits(texts: list[str], model: tuple[tuple[str, str], ...]) -> tuple[n
     points = np.frombuffer("".join(t + "\n" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.array([len(t) + 1 for t in texts])
     known = symbol[np.minimum(points, len(symbol) - 1)]
-    other = (known == 0) & (points < len(symbol)) & _not_letter()[np.minimum(points, 0xFFFF)]
+    other = (known == 0) & _not_letter()[points]
     known[other] = space
     blank = known == space
     keep = ~blank | np.r_[True, ~blank[:-1]]
@@ -127,8 +127,8 @@ def phrase_bits(texts: list[str], model: tuple[tuple[str, str], ...]) -> tuple[n
 
 @lru_cache(maxsize=1)
 def _not_letter() -> np.ndarray:
-    """Code points below 65536 that are no letters."""
-    return np.array([not chr(c).isalpha() for c in range(0x10000)])
+    """Which code points are no letters."""
+    return np.array([not chr(c).isalpha() for c in range(0x110000)])
 
 
 def fit_references(
@@ -209,6 +209,13 @@ def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose text has no language: null, empty or without a letter."""
+    """``docs`` with the language that each text is written in, in place of the one stated.
+
+    Rows whose text has no language (null, empty or without a letter) are
+    dropped. Without any labelled text to learn from, languages stay as stated.
+    """
     model = fit_references(docs.where(~held_out(id_col)), id_col, text_col, lang_col)
-    return docs.where(language(F.col(text_col), model)["lang_pred"] != UNKNOWN) if model else docs
+    if not model:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language(F.col(text_col), model)["lang_pred"]).where(F.col("_found") != UNKNOWN)
+    return found.withColumn(lang_col, F.col("_found")).drop("_found")

@@ -42,6 +42,35 @@ def test_wrappers_of_the_page_are_no_asides():
         assert ("Title" in text) == ("Title" in page), page
 
 
+def test_article_text_in_many_layouts():
+    """The text between the markers must come out, and nothing else."""
+    body = "<p>Plain words of an article, as they come, again and again. They end here.</p>" * 4
+    text = ["Plain words of an article, as they come, again and again. They end here."] * 4
+    menu = "<ul class=menu><li><a href=a>Home</a><li><a href=b>News</a></ul>"
+    reply = "<p>Thank you for this, it was a pleasure to read, really.</p>"
+    layouts = {
+        "main with a class": f"{menu}<main class='content has-sidebar'>{body}</main>",
+        "article with a class": f"{menu}<article class='post category-legal tag-comments'>{body}</article>",
+        "several articles": f"<main><article class='post category-social'>{body}</article><article class='post category-legal'>{body}</article></main>",
+        "list of comments": f"<article>{body}</article><ol class='commentlist'><li>{reply}<li>{reply}</ol>",
+        "comments as inner articles": f"<article>{body}<article>{reply}</article><article>{reply}</article></article>",
+        "comments as articles": f"<main><article>{body}</article><article class='comment odd'>{reply}</article></main>",
+        "teasers": f"<article>{body}</article><article class='teaser'>{reply}</article>",
+        "share button in an open list item": f"<article><ul><li class=share>Send<li>One point of several.<li>Another point, and the last.</ul>{body}</article>",
+        "open table rows": f"<article><table><tr class=ad><td>Buy<td>Now<tr><td>Cell one<td>Cell two</table>{body}</article>",
+        "open definitions": f"<article><dl><dt>Term<dd class=promo>Cheap<dt>Word<dd>What it means.</dl>{body}</article>",
+        "list within an item": f"<article><ul><li>Outer point here.<ul class=related><li>Story</ul><li>Second outer point.</ul>{body}</article>",
+        "sidebar beside main": f"<div class=layout><main>{body}</main><div class=sidebar>{reply}</div></div>",
+    }
+    first = {
+        "several articles": text, "share button in an open list item": ["One point of several.", "Another point, and the last."],
+        "open table rows": ["Cell one Cell two"], "open definitions": ["Term", "Word", "What it means."],
+        "list within an item": ["Outer point here.", "Second outer point."],
+    }
+    for name, page in layouts.items():
+        assert H.main_text(f"<body>{page}</body>", WEIGHTS).split("\n") == first.get(name, []) + text, name
+
+
 def test_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(300):
