@@ -16,7 +16,7 @@ from orderlens.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
+    """State the language that each text is written in, and drop documents without one."""
     return language_id.keep_identified(docs)
 
 
