@@ -188,7 +188,8 @@ def language(text: Column, model: tuple[tuple[str, str], ...]) -> Column:
             first = last
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return predict(text)
+    # So marked, it is not worked out a second time for a filter on the result.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(id_col: str) -> Column:

@@ -59,6 +59,7 @@ def test_predicted_language_replaces_the_stated_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars int")
     kept = L.keep_identified(docs)
     assert kept.dtypes == docs.dtypes
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     got = {r.doc_id: r.lang for r in kept.where("doc_id >= 50").collect()}
     assert got == {50: "bb", 51: "aa"}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).union(spark.createDataFrame([(60, None, None, 0)], docs.schema))
