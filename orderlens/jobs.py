@@ -539,12 +539,17 @@ def _benchmark(spark: SparkSession, folder: str) -> WF.FittedCandidates:
     return _cached(_key(spark, folder, "benchmark"), lambda: WF.fit_benchmark(_three_way(spark, folder), settings))
 
 
+def _test_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return _cached(_key(spark, folder, "test-scores"),
+                   lambda: WF.candidate_scores(_three_way(spark, folder), _benchmark(spark, folder)))
+
+
 def model_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    return WF.model_benchmark(_three_way(spark, folder), _benchmark(spark, folder))
+    return WF.model_benchmark(_test_scores(spark, folder), _benchmark(spark, folder))
 
 
 def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
-    return WF.prediction_table(_three_way(spark, folder), _benchmark(spark, folder))
+    return WF.prediction_table(_test_scores(spark, folder), _benchmark(spark, folder))
 
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -552,8 +557,8 @@ def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _candidate_scores(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    test = _three_way(spark, folder).where(F.col("split") == "test").drop("split")
-    return _benchmark(spark, folder).members[name].probability(test, B.RISK).select("order_id", "late", B.RISK)
+    scores = _test_scores(spark, folder).where(F.col("model") == name)
+    return scores.select("order_id", "late", F.col("score").alias(B.RISK))
 
 
 def logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -650,7 +655,8 @@ def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_calibration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return WF.benchmark_calibration_curves(_three_way(spark, folder), _benchmark(spark, folder))
+    """Reliability curve of each benchmark model's scores on the test orders."""
+    return M.calibration_curve(_test_scores(spark, folder), group="model")
 
 
 def describe_modelling_table(spark: SparkSession, folder: str) -> DataFrame:

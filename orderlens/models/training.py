@@ -130,7 +130,8 @@ def train_risk_model(dataset: DataFrame, settings: TrainingSettings = TrainingSe
     members = fit_calibrated(fit_rows, settings)
     bundle = RiskBundle("gbt_weighted_isotonic", 0.5, True, members,
                         {"n_fit": f0 + f1, "n_holdout": h0 + h1, "trees": settings.gbt.trees, "folds": settings.folds})
-    scored = bundle.score(holdout, "score", None)
+    # Written, as the threshold takes several passes over the scores.
+    scored = materialize(bundle.score(holdout, "score", None).select("late", "score"), "scores")
     bundle.threshold, _ = M.operating_threshold_value(scored)
     return bundle
 
