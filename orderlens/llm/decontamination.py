@@ -6,7 +6,7 @@ typed placeholder, however many words it has, and again with capitalised words
 at the start of sentences taken for names. A benchmark item is found in a
 document that has at least four fifths of its windows; windows that match only
 by their template count where all of them replace the same value by the same
-value.
+value. Items of fewer than five words are looked for word by word.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import Words, chunks, is_name, is_number, mix, run_hashes, split_words
-from orderlens.session import materialize
+from orderlens.session import broadcast_if_small, materialize
 
 #: Units of measure and currency codes that a re-worded question may swap.
 UNITS = (
@@ -37,6 +37,8 @@ NUMBER, NAME, UNIT = (np.uint64(x) for x in (11, 12, 13))
 #: sentence or line, where a name looks like any other word.
 LITERAL, TEMPLATE, OPENING_NAMES = range(3)
 READINGS = (LITERAL, TEMPLATE, OPENING_NAMES)
+#: Items shorter than a window as they stand, wherever a document holds them.
+SHORT = 3
 #: Characters that may stand between the words of one number, and of one name.
 _in_number, _in_name = np.zeros(256, bool), np.zeros(256, bool)
 _in_number[list(b",./:")] = True
@@ -111,7 +113,7 @@ def windows(words: Words, tokens: Tokens, texts: int, width: int, reading: int,
     more to the left, as an item may begin or end there.
 
     A text with fewer than ``width`` tokens has one window, which can only
-    equal another whole text. If it has ``width`` words all the same, it is
+    equal another whole text; ``short_runs`` finds it within longer ones. If it has ``width`` words all the same, it is
     also looked for within documents, which have windows of that size too.
     """
     n = len(tokens.text)
@@ -161,6 +163,21 @@ def windows(words: Words, tokens: Tokens, texts: int, width: int, reading: int,
     return Windows(start, np.where(whole > 0, mix(value + whole), value), slots_from, slots_to, first, np.maximum(first, last))
 
 
+def short_runs(tokens: Tokens, texts: int, sizes: Iterable[int], whole: bool) -> Windows:
+    """Runs of as many words as ``sizes`` has, once for each text that holds them; with ``whole`` only those that are a text."""
+    size = np.bincount(tokens.text, minlength=texts)
+    high = np.cumsum(size)[tokens.text]
+    parts = []
+    for wide in sizes:
+        start = np.arange(max(0, len(tokens.text) - wide + 1))
+        start = start[start + wide <= high[start]]
+        if whole:
+            start = start[size[tokens.text[start]] == wide]
+        parts.append((start, run_hashes(tokens.value, start, start + wide)))
+    start, value = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return Windows(start, value, start, start, start, start)
+
+
 def _slot_values(tokens: Tokens, found: Windows) -> pa.ListArray:
     """What stands in the placeholders that each window reports."""
     slot = np.flatnonzero(tokens.kind)
@@ -171,8 +188,11 @@ def _slot_values(tokens: Tokens, found: Windows) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.value[slot[at]].view(np.int64)))
 
 
-def _window_rows(width: int, wanted: np.ndarray | None):
-    """Arrow function from (key, text) to one row per window, of those with a wanted hash if given."""
+def _window_rows(width: int, wanted: np.ndarray | None, sizes: list[int]):
+    """Arrow function from (key, text) to one row per window, of those with a wanted hash if given.
+
+    ``sizes`` are the lengths in words of items shorter than a window.
+    """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if wanted is not None:
@@ -184,14 +204,20 @@ def _window_rows(width: int, wanted: np.ndarray | None):
                 words = split_words(raw, offsets)
                 if not len(words.start):
                     continue
-                words_before = np.r_[0, np.cumsum(np.bincount(words.text, minlength=last - first))]
-                for reading in READINGS:
-                    tokens = _tokens(words, reading)
-                    found = windows(words, tokens, last - first, width, reading, wanted is None)
+                n_words = np.bincount(words.text, minlength=last - first)
+                words_before = np.r_[0, np.cumsum(n_words)]
+                for reading in (*READINGS, SHORT) if sizes else READINGS:
+                    tokens = _tokens(words, LITERAL if reading == SHORT else reading)
+                    if reading == SHORT:
+                        found = short_runs(tokens, last - first, sizes, wanted is None)
+                    else:
+                        found = windows(words, tokens, last - first, width, reading, wanted is None)
                     if wanted is not None:
                         hit = np.flatnonzero(known[found.hash >> np.uint64(42)])
                         at = np.minimum(np.searchsorted(wanted, found.hash[hit]), len(wanted) - 1)
                         hit = hit[wanted[at] == found.hash[hit]]
+                        if reading == SHORT:
+                            hit = hit[np.unique(mix(found.hash[hit] + mix(tokens.text[found.start[hit]].astype(np.uint64))), return_index=True)[1]]
                         found = Windows(*(x[hit] for x in found))
                     text = tokens.text[found.start]
                     tokens_before = np.searchsorted(tokens.text, text)
@@ -204,37 +230,59 @@ def _window_rows(width: int, wanted: np.ndarray | None):
                             _slot_values(tokens, found),
                             pa.array(found.first - words_before[text], pa.int64()),
                             pa.array(found.last - words_before[text], pa.int64()),
+                            pa.array(n_words[text], pa.int64()),
                         ],
-                        ["key", "position", "hash", "reading", "slots", "first", "last"],
+                        ["key", "position", "hash", "reading", "slots", "first", "last", "words"],
                     )
 
     return rows
 
 
 #: Columns of a window beside its key.
-WINDOW = "position bigint, hash bigint, reading int, slots array<bigint>, first bigint, last bigint"
+WINDOW = "position bigint, hash bigint, reading int, slots array<bigint>, first bigint, last bigint, words bigint"
 
 
 def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str, width: int) -> DataFrame:
     """Every window of every benchmark item, with the number of five-word windows of its item."""
     items = benchmark.where(F.col(item_col).isNotNull()).select(item_col, text_col).distinct()
-    rows = items.mapInArrow(_window_rows(width, None), f"key {dict(benchmark.dtypes)[item_col]}, {WINDOW}").withColumnRenamed("key", "item")
+    rows = items.mapInArrow(_window_rows(width, None, list(range(1, width))), f"key {dict(benchmark.dtypes)[item_col]}, {WINDOW}").withColumnRenamed("key", "item")
     sizes = rows.where(F.col("reading") == LITERAL).groupBy("item").agg(F.countDistinct("position").alias("windows"))
     return rows.join(sizes, "item")
 
 
+def candidates(hits: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """Pairs (key, item) of which all that hold ``least`` of an item's windows are part.
+
+    Such a document lacks few of the item's windows, so it holds at least one
+    of any set that is larger than that. For each item the set is made of the
+    windows that the fewest documents hold: a phrase common to many items and
+    documents then brings no pairs, unless an item is made of such phrases.
+    """
+    held = hits.groupBy("hash", "reading").agg(F.count("*").alias("docs"))
+    spots = items.select("item", "windows", "hash", "reading", F.explode(F.sequence("first", "last")).alias("at")).distinct()
+    spots = materialize(spots.join(held, ["hash", "reading"], "left"), "benchmark-spots")
+    cost = spots.groupBy("item", "windows", "at").agg(F.coalesce(F.sum("docs"), F.lit(0)).alias("cost"))
+    of_item = Window.partitionBy("item")
+    cost = cost.withColumn("rank", F.row_number().over(of_item.orderBy("cost", "at"))).withColumn("all", F.count("*").over(of_item))
+    rare = cost.where(F.col("rank") <= F.col("all") - F.ceil(F.lit(least) * F.col("windows")) + 1).select("item", "at")
+    probes = spots.where("docs is not null").join(rare, ["item", "at"]).select("item", "hash", "reading").distinct()
+    probes = broadcast_if_small(materialize(probes, "rare-windows"))
+    return hits.select("key", "hash", "reading").join(probes, ["hash", "reading"]).select("key", "item").distinct()
+
+
 def matched_texts(
     texts: DataFrame, benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
     width: int = 5, least: float = 0.8,
 ) -> DataFrame:
     """Benchmark items found in ``texts``, which has the columns ``key`` (a 64-bit text hash) and ``text``.
 
-    Returns (key, item, share, reworded). The tasks look windows up among
-    the benchmark's hashes, at most ``HASHES_AT_ONCE`` at a time, and only
-    the windows found are shuffled and joined with the benchmark.
+    Returns (key, item, share, reworded, words, alone). The tasks look windows
+    up among the benchmark's hashes, at most ``HASHES_AT_ONCE`` at a time, and
+    only the windows found are shuffled and joined with the benchmark.
     """
     spark = texts.sparkSession
     items = materialize(benchmark_windows(benchmark, item_col, text_col, width), "benchmark-windows")
+    sizes = sorted(r.words for r in items.where(F.col("reading") == SHORT).select("words").distinct().collect())
     hashes = items.select("hash").distinct()
     passes = max(1, -(-hashes.count() // HASHES_AT_ONCE))
     hits = None
@@ -243,23 +291,26 @@ def matched_texts(
         wanted = np.sort(part.view(np.uint64))
         if not len(wanted):
             wanted = np.zeros(1, np.uint64)
-        found = texts.select("key", "text").mapInArrow(_window_rows(width, wanted), f"key bigint, {WINDOW}").drop("first", "last")
+        found = texts.select("key", "text").mapInArrow(_window_rows(width, wanted, sizes), f"key bigint, {WINDOW}").drop("first", "last", "words")
         hits = found if hits is None else hits.unionByName(found)
     hits = materialize(hits.distinct(), "window-hits")
-    pairs = hits.alias("d").join(items.alias("b"), ["hash", "reading"]).select(
-        "d.key", "b.item", "b.windows", "reading", "first", "last", (F.col("d.position") - F.col("b.position")).alias("shift"),
+    likely = candidates(hits, items, least).join(broadcast_if_small(items), "item")
+    pairs = hits.alias("d").join(likely.alias("b"), ["key", "hash", "reading"]).select(
+        "key", "b.item", "b.windows", "b.words", "reading", "first", "last", (F.col("d.position") - F.col("b.position")).alias("shift"),
         F.col("b.slots").alias("was"), F.col("d.slots").alias("now"),
     )
     alignment = ["key", "item", "reading", "shift"]
-    slots = pairs.where(F.col("reading") != LITERAL).select(*alignment, F.explode(F.arrays_zip("was", "now")).alias("slot"))
+    slots = pairs.where(F.col("reading").isin(TEMPLATE, OPENING_NAMES)).select(*alignment, F.explode(F.arrays_zip("was", "now")).alias("slot"))
     values = slots.groupBy(*alignment, "slot.was").agg(F.min("slot.now").alias("one"), F.max("slot.now").alias("other"))
     unsteady = values.where("one <> other").select(*alignment).distinct()
     kept = pairs.drop("was", "now").join(unsteady, alignment, "left_anti").withColumn("at", F.explode(F.sequence("first", "last")))
     share = kept.groupBy("key", "item", "windows").agg(
-        F.countDistinct("at").alias("found"), F.countDistinct(F.when(F.col("reading") == LITERAL, F.col("at"))).alias("plain")
+        F.countDistinct("at").alias("found"), F.countDistinct(F.when(F.col("reading").isin(LITERAL, SHORT), F.col("at"))).alias("plain"),
+        F.max("words").alias("words"), F.max(F.col("reading") != SHORT).alias("whole"),
     )
     return share.where(F.col("found") >= least * F.col("windows")).select(
-        "key", "item", (F.col("found") / F.col("windows")).alias("share"), (F.col("plain") < least * F.col("windows")).alias("reworded")
+        "key", "item", (F.col("found") / F.col("windows")).alias("share"), (F.col("plain") < least * F.col("windows")).alias("reworded"),
+        "words", (F.col("whole") & (F.col("words") < width)).alias("alone"),
     )
 
 
@@ -269,18 +320,26 @@ def contaminated(
     """Pairs of documents and the benchmark items they hold.
 
     Returns (id, item, ``share`` of the item's windows found, ``reworded``:
-    found only with other numbers, names or units). Repeated rows repeat
+    found only with other numbers, names or units, ``words``: length of the
+    item, ``alone``: the item is shorter than a window and the document holds
+    nothing else). Short items are found wherever they stand, also by chance,
+    so callers may ask for a least length; other numbers or names are seen
+    through only where they are the whole document. Repeated rows repeat
     their pairs; null or empty texts, and items without an id or a word,
-    match nothing; an item shorter than a window matches only a document
-    that is that item as a whole. Other columns are ignored.
+    match nothing. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"))
     found = matched_texts(docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")), benchmark, item_col, text_col, **options)
-    return rows.join(found, "key").select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "reworded")
+    return rows.join(found, "key").select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "reworded", "words", "alone")
+
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = 5, **options) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item; clean rows stay unchanged.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item; clean rows stay unchanged."""
+    Items of fewer than ``least_words`` words also stand in clean texts, and
+    remove only documents that hold nothing else.
+    """
     texts = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    found = materialize(matched_texts(texts, benchmark, **options).select("key").distinct(), "contaminated")
+    found = matched_texts(texts, benchmark, **options).where((F.col("words") >= least_words) | F.col("alone"))
+    found = materialize(found.select("key").distinct(), "contaminated")
     return docs.join(found, F.xxhash64(text_col) == found["key"], "left_anti")

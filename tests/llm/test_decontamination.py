@@ -1,5 +1,7 @@
 """Benchmark passages hidden in documents. All texts are made up for the tests."""
 
+import random
+
 import pytest
 
 from orderlens.llm import decontamination as D
@@ -44,13 +46,62 @@ def test_items_are_found(spark, benchmark):
     ]
     table = spark.createDataFrame([(*d, 0, "k") for d in docs], "doc_id long, text string, item int, key string")
     got = sorted(((r.doc_id, r.item_id, r.reworded) for r in D.contaminated(table, benchmark).collect()), key=str)
-    want = [(1, 1, False), (1, 1, False), (2, 1, False), (3, 1, True), (5, 2, False), (9, 1, False), (None, 1, False)]
+    want = [(1, 1, False), (1, 1, False), (2, 1, False), (3, 1, True), (5, 2, False), (6, 2, False), (9, 1, False), (None, 1, False)]
     assert got == sorted(want, key=str)
     kept = D.drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
     assert sorted(r.doc_id for r in kept.collect()) == [4, 6, 7, 8, 10, 11]
 
 
+def test_short_items_match_wherever_they_stand(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcd") for _ in range(rng.randrange(0, 9))) for _ in range(60)]
+    items = sorted({" ".join(rng.choice("abcd") for _ in range(rng.randrange(1, 5))) for _ in range(25)})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.words, r.alone, r.reworded) for r in D.contaminated(docs, bench).collect()}
+    want = {
+        (i, j): (len(item.split()), item == text, False)
+        for i, text in enumerate(texts) for j, item in enumerate(items) if f" {item} " in f" {text} "
+    }
+    assert got == want
+    sums = spark.createDataFrame([(1, "What is 2+2?"), (2, "what is 3+5")], "item_id long, text string")
+    found = D.contaminated(spark.createDataFrame([(7, FILLER + "What is 2+2? " + FILLER)], "doc_id long, text string"), sums)
+    assert [(r.item_id, r.words) for r in found.collect()] == [(1, 4)]
+
+
+def test_long_items_match_as_by_comparing_all_windows(spark):
+    rng = random.Random(8)
+    prose = lambda n: [rng.choice("abcdefghijklmnopqrstuvwxyz") * 2 for _ in range(n)]
+    phrase = prose(9)
+    items = [prose(rng.randrange(0, 12)) + phrase + prose(rng.randrange(0, 12)) for _ in range(20)]
+    texts = []
+    for item in items * 3:
+        copy = list(item)
+        for _ in range(rng.randrange(3)):
+            copy[rng.randrange(len(copy))] = "changed"
+        texts.append(prose(4) + copy + prose(4) + phrase)
+    runs = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    want = set()
+    for i, text in enumerate(texts):
+        held = set(runs(text))
+        want |= {(i, j) for j, item in enumerate(items) if sum(r in held for r in runs(item)) >= 0.8 * len(runs(item))}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(j, " ".join(t)) for j, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in D.contaminated(docs, bench).collect()} == want
+
+
+def test_a_phrase_common_to_all_brings_no_pairs(spark):
+    phrase = "this phrase opens each and every text there is"
+    word = lambda i, k: f"w{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}{'abcdefghij'[k]}"
+    text = lambda i: phrase + " " + " ".join(word(i, k) for k in range(10))
+    items = spark.createDataFrame([(i, text(i)) for i in range(30)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, text(i)) for i in range(20, 90)], "key long, text string")
+    windows = D.benchmark_windows(items, "item_id", "text", 5)
+    hits = D.benchmark_windows(docs, "key", "text", 5).withColumnRenamed("item", "key").select("key", "position", "hash", "reading")
+    assert {(r.key, r.item) for r in D.candidates(hits, windows, 0.8).collect()} == {(i, i) for i in range(20, 30)}
+
+
 def test_empty_tables(spark, benchmark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     assert D.contaminated(docs.limit(0), benchmark).collect() == []
