@@ -6,6 +6,8 @@ rarely do, so only vectors that share a cap are compared. The directions form
 a product code: the rotated vector is cut into blocks with a small random
 codebook each, and every combination of one code word per block is a filter.
 The passed combinations are listed from the blocks' inner products alone.
+Caps shrink as the table grows, so that each holds about as many vectors and
+each vector is compared with about as many others whatever the table's size.
 """
 
 from __future__ import annotations
@@ -19,26 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.grouping import connected_components, merge_links, whole_groups
-from orderlens.session import broadcast_if_small, materialize
+from orderlens.session import broadcast_if_small, materialize, scalar
 
 #: Vectors of one filter that are compared in one go; larger groups are cut into blocks and paired.
 BLOCK_ROWS = 2000
-LEAST_CAPS = 12
+#: Caps that each vector is in at least, and vectors of the largest label that a cap holds on average.
+LEAST_CAPS = 16
+CAP_ROWS = 12
 
 
 class CapFilters:
-    """Filters for vectors of one dimension, the same in every process for the same settings."""
+    """About ``count`` filters for vectors of one dimension, the same in every process for the same settings."""
 
-    def __init__(self, dimension: int, words: int, share: float, seed: int = 7) -> None:
+    def __init__(self, dimension: int, count: int, seed: int = 7) -> None:
         rng = np.random.default_rng([seed, dimension])
         self.turn = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
         self.half = (dimension + 1) // 2
-        sizes = (self.half, dimension - self.half)
-        books = [rng.standard_normal((words, max(1, n))) for n in sizes]
+        self.words = max(LEAST_CAPS, round(count**0.5))
+        books = [rng.standard_normal((self.words, max(1, n))) for n in (self.half, dimension - self.half)]
         self.books = [b / np.linalg.norm(b, axis=1, keepdims=True) for b in books]
-        trial = rng.standard_normal((2000, dimension))
-        scores = self.scores(trial / np.linalg.norm(trial, axis=1, keepdims=True))
-        self.least = float(np.quantile(scores[0][:, :, None] + scores[1][:, None, :], 1 - share))
+        trial = rng.standard_normal((500, dimension))
+        a, b = self.scores(trial / np.linalg.norm(trial, axis=1, keepdims=True))
+        a, b = -np.sort(-a, axis=1), -np.sort(-b, axis=1)
+        best = [a[:, i] + b[:, j] for i in range(self.words) for j in range(min(self.words, 8 * LEAST_CAPS // (i + 1)))]
+        self.least = float(-np.partition(-np.concatenate(best), LEAST_CAPS * len(trial))[LEAST_CAPS * len(trial)])
 
     def scores(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         turned = unit @ self.turn
@@ -46,25 +52,41 @@ class CapFilters:
         return turned[:, : self.half] @ self.books[0].T, second @ self.books[1].T
 
     def passed(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and filter number of every filter that each unit vector passes.
+        """Row and filter number of every filter that each unit vector passes, by row and filter.
 
-        A vector in fewer than ``LEAST_CAPS`` caps goes to that many nearest
-        ones, so that vectors in thinly covered places are found as surely.
+        With the code words of each block in order of their inner products,
+        the filters passed are a staircase, of which only the steps are
+        visited. A vector in fewer than ``LEAST_CAPS`` caps goes to that many
+        nearest ones, so that vectors in thinly covered places are found as
+        surely.
         """
         a, b = self.scores(unit)
-        total = a[:, :, None] + b[:, None, :]
-        total = total.reshape(len(unit), -1)
-        passes = total >= self.least
-        few = np.flatnonzero(passes.sum(1) < LEAST_CAPS)
+        first, second = np.argsort(-a, axis=1), np.argsort(-b, axis=1)
+        a, b = np.take_along_axis(a, first, 1), np.take_along_axis(b, second, 1)
+        found, reach = [], self.words
+        for j in range(self.words):
+            row, i = np.nonzero(a[:, :reach] + b[:, j : j + 1] >= self.least)
+            if not len(row):
+                break
+            reach = int(i.max()) + 1
+            found.append((row, i, np.full(len(row), j)))
+        row, i, j = (np.concatenate(x) for x in zip(*found, strict=True)) if found else np.zeros((3, 0), int)
+        few = np.flatnonzero(np.bincount(row, minlength=len(unit)) < LEAST_CAPS)
         if len(few):
-            nearest = np.argpartition(-total[few], min(LEAST_CAPS, total.shape[1]) - 1, axis=1)[:, :LEAST_CAPS]
-            passes[few[:, None], nearest] = True
-        return np.nonzero(passes)
+            # The nearest filters are among those with fewer than LEAST_CAPS others at least as near in both blocks.
+            near = np.array([(x, y) for x in range(LEAST_CAPS) for y in range(LEAST_CAPS // (x + 1))])
+            total = a[few][:, near[:, 0]] + b[few][:, near[:, 1]]
+            nearest = near[np.argsort(-total, axis=1, kind="stable")[:, :LEAST_CAPS]]
+            kept = ~np.isin(row, few)
+            row, i, j = np.r_[row[kept], np.repeat(few, LEAST_CAPS)], np.r_[i[kept], nearest[:, :, 0].ravel()], np.r_[j[kept], nearest[:, :, 1].ravel()]
+        cap = first[row, i] * self.words + second[row, j]
+        order = np.lexsort((cap, row))
+        return row[order], cap[order]
 
 
 @lru_cache(maxsize=8)
-def cap_filters(dimension: int, words: int, share: float) -> CapFilters:
-    return CapFilters(dimension, words, share)
+def cap_filters(dimension: int, count: int) -> CapFilters:
+    return CapFilters(dimension, count)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -73,7 +95,7 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def near_vectors(
-    vectors: DataFrame, least: float = 0.93, words: int = 64, share: float = 0.003, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, least: float = 0.93, cap_rows: int = CAP_ROWS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Compare distinct vectors that share a label and a cap.
 
@@ -82,13 +104,15 @@ def near_vectors(
     to a vector within one cap, and the smallest node it hangs together with
     there. A pair that shares several caps is counted in the first only.
     """
+    largest = scalar(vectors.groupBy("label").count().agg(F.max("count"))) or 0
+    filters = max(LEAST_CAPS**2, LEAST_CAPS * largest // cap_rows)
 
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for dimension, rows in frame.groupby(frame["vector"].map(len)):
                 for start in range(0, len(rows), 500):
                     part = rows.iloc[start : start + 500]
-                    row, cap = cap_filters(int(dimension), words, share).passed(_unit(part["vector"]))
+                    row, cap = cap_filters(int(dimension), filters).passed(_unit(part["vector"]))
                     caps = np.split(cap, np.flatnonzero(np.diff(row)) + 1)
                     yield pd.DataFrame(
                         {
@@ -112,20 +136,31 @@ def near_vectors(
 
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, key, 2 * block_rows):
-            for (_, _, cap, low, high), rows in frame.groupby(key, sort=False):
-                if len(rows) < 2:
-                    continue
-                unit, copies, node = _unit(rows["vector"]), rows["copies"].to_numpy(), rows["node"].to_numpy()
-                near = unit @ unit.T >= least
+            for _, rows in frame.groupby("size", sort=False):
+                yield from compare_caps(rows)
+
+    def compare_caps(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        unit, all_caps = _unit(rows["vector"]), rows["caps"].to_numpy()
+        all_copies, all_nodes, own = (rows[c].to_numpy() for c in ("copies", "node", "own"))
+        columns = [rows[c].to_numpy() for c in key]
+        new = np.zeros(len(rows), bool)
+        new[0] = True
+        for column in columns:
+            new[1:] |= column[1:] != column[:-1]
+        edges = np.r_[np.flatnonzero(new), len(rows)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            if end - start > 1:
+                cap, low, high = (c[start] for c in columns[2:])
+                near = unit[start:end] @ unit[start:end].T >= least
                 np.fill_diagonal(near, False)
                 if low != high:
-                    own = rows["own"].to_numpy()
-                    near &= own[:, None] != own
+                    near &= own[start:end, None] != own[start:end]
                 if not near.any():
                     continue
                 linked = np.flatnonzero(near.any(1))
+                copies, node = all_copies[start:end], all_nodes[start:end]
                 near, copies, node = near[np.ix_(linked, linked)], copies[linked], node[linked]
-                before = [caps[caps < cap] for caps in rows["caps"].iloc[linked]]
+                before = [caps[caps < cap] for caps in all_caps[start:end][linked]]
                 known, column = np.unique(np.concatenate(before), return_inverse=True)
                 if len(known):
                     passes = np.zeros((len(linked), len(known)), np.float32)

@@ -57,3 +57,34 @@ def test_recall_on_stored_vectors(spark, sf001):
     want = ((x @ x.T >= 0.93) & (label[:, None] == label)).sum(1) - 1
     found = np.array([got[r[0]] for r in rows])
     assert (found <= want).all() and found.sum() >= 0.98 * want.sum()
+
+
+def test_comparisons_stay_level_as_vectors_grow():
+    rng = np.random.default_rng(6)
+    compared, shared = [], []
+    for n in (2000, 16000, 64000):
+        x = rng.standard_normal((n, 64))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        away = rng.standard_normal((1000, 64))
+        away -= (away * x[:1000]).sum(1, keepdims=True) * x[:1000]
+        y = 0.93 * x[:1000] + (1 - 0.93**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+        filters = E.CapFilters(64, E.LEAST_CAPS * n // E.CAP_ROWS)
+        caps = [filters.passed(part) for part in np.split(x, n // 1000)]
+        size = np.bincount(np.concatenate([cap for _, cap in caps]))
+        compared.append((size * (size - 1.0)).sum() / n)
+        pairs = [set(zip(*found, strict=True)) for found in (caps[0], filters.passed(y))]
+        shared.append(len({row for row, _ in pairs[0] & pairs[1]}) / 1000)
+    assert max(compared) < 1.5 * min(compared)
+    assert min(shared) > 0.98
+
+
+def test_filters_are_all_that_are_near_enough():
+    x = np.random.default_rng(2).standard_normal((200, 10))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    filters = E.CapFilters(10, 900)
+    a, b = filters.scores(x)
+    total = (a[:, :, None] + b[:, None, :]).reshape(len(x), -1)
+    row, cap = filters.passed(x)
+    for i in range(len(x)):
+        n = max(E.LEAST_CAPS, (total[i] >= filters.least).sum())
+        assert sorted(cap[row == i]) == sorted(np.argsort(-total[i])[:n])
