@@ -9,11 +9,13 @@ from orderlens.llm import quality as Q
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     x, bag, y = rng.standard_normal((9, 4)), np.array([0, 0, 1, 1, 1, 2, 3, 3, 3]), np.array([0.0, 1, 1, 0])
+    size = np.array([2, 1, 0, 3, 1, 1, 4, 0, 2])
+    part = Q.Passages(bag, x, size, rng.integers(0, 3, (size.sum(), 2)).astype(np.int16))
     model = Q.AttentionModel(4)
-    grads = model.gradients(model.forward(x, bag, 4), bag, y)
+    grads = model.gradients(model.forward(part, 4), part, y)
 
     def loss():
-        p = model.forward(x, bag, 4)["p"]
+        p = model.forward(part, 4)["p"]
         return -(y * np.log(p) + (1 - y) * np.log(1 - p)).mean()
 
     for name, weights in model.w.items():
@@ -43,3 +45,25 @@ def test_odd_rows(spark):
     assert {r.doc_id: r.predicted for r in got}[203] == 0
     assert Q.score_quality(docs.limit(0), labels).collect() == []
     assert {r.score for r in Q.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_texts_that_differ_only_in_their_words(spark):
+    """Good and bad words have the same lengths and letters' kinds, so only the words themselves tell them apart."""
+    rng = np.random.default_rng(1)
+    good, bad, common = (["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(n)] for n in (12, 12, 200))
+    rows = []
+    for i in range(600):
+        text = list(rng.choice(common, 150))
+        for at in rng.integers(60, 120, 8):
+            text[at] = str(rng.choice(good if i % 2 else bad))
+        rows.append((i, " ".join(text), i % 2))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int")
+    found = Q.score_quality(docs, labels).where("held_out").collect()
+    assert len(found) > 100 and np.mean([(r.score > 0.5) == r.doc_id % 2 for r in found]) > 0.9
+
+
+def test_passages_for_learning_come_from_the_whole_text():
+    kept = Q.spread(np.repeat([0, 1, 2], [3, 1000, 10]), 10)
+    assert kept[:3].all() and kept[1003:].all() and kept[3:1003].sum() == 10
+    assert np.diff(np.flatnonzero(kept[3:1003])).tolist() == [100] * 9
