@@ -235,3 +235,26 @@ def test_entry_points_fit_the_production_settings_unless_told_otherwise(spark):
     from orderlens import jobs
 
     assert jobs._settings(spark) == TR.TrainingSettings() and TR.TrainingSettings().gbt.trees == 500
+
+
+def test_boosted_trees_take_no_jobs_per_tree_and_learn(spark):
+    data, ids = synthetic(spark, 300), []
+    tracker = spark.sparkContext.statusTracker()
+    for trees in (2, 60):
+        spark.sparkContext.setJobGroup(f"trees-{trees}", "fit")
+        member = TR.fit_member(data, TR.TrainingSettings(gbt=L.WEIGHTED_GBT.with_trees(trees)), 1.0)
+        ids.append(len(tracker.getJobIdsForGroup(f"trees-{trees}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert abs(ids[0] - ids[1]) <= 2 and member.model.getNumTrees == 60 and member.model.numFeatures == len(member.prep.output_names)
+    scored = member.probability(data, "p").toPandas()
+    assert scored[scored.late == 1].p.min() > scored[scored.late == 0].p.max()
+
+
+def test_tasks_that_share_the_rows_fit_the_same_trees(spark, monkeypatch):
+    from orderlens.models import boosting as BO
+
+    data, seen = synthetic(spark, 300), []
+    for rows_per_task in (1000, 100):
+        monkeypatch.setattr(BO, "ROWS_PER_TASK", rows_per_task)
+        seen.append(TR.fit_member(data, QUICK, 2.0).model.toDebugString.split("\n", 1)[1])
+    assert seen[0] == seen[1]
