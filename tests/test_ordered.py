@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from orderlens.operators.ordered import with_previous, with_running_totals
@@ -61,3 +62,16 @@ def test_approx_quantiles_stay_within_rank_error(spark):
     for r in approx_quantiles(long, [0.25, 0.5, 0.75], accuracy=1000).collect():
         rank = np.searchsorted(srt, r["q"])
         assert abs(rank - r["p"] * len(x)) <= 0.01 * len(x)
+
+
+def test_exact_quantiles_shuffle_few_values_of_a_large_group(spark):
+    from orderlens.operators.quantiles import _bracketed
+
+    x = np.random.default_rng(3).permutation(np.concatenate([np.random.default_rng(4).normal(size=30_000), np.zeros(5_000)]))
+    rows = spark.createDataFrame(pd.DataFrame({"feature": "a", "value": x})).unionByName(
+        spark.createDataFrame([(None, float(i)) for i in range(6)], "feature string, value double"))
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    got = {(r["feature"], r["p"]): r["q"] for r in exact_quantiles(rows, probs).collect()}
+    assert [got["a", p] for p in probs] == pytest.approx(list(np.quantile(x, probs)), rel=1e-12)
+    assert [got[None, p] for p in probs] == pytest.approx(list(np.quantile(range(6), probs)), rel=1e-12)
+    assert _bracketed(rows, probs, "feature", "value").distinct().count() < 1_500
