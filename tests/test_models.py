@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from orderlens.models import bundle as B
@@ -14,6 +15,7 @@ from orderlens.models import learners as L
 from orderlens.models import training as TR
 from orderlens.models import workflows as WF
 from orderlens.models.preprocessing import fit_medians, fit_modes, fit_one_hot, fit_preprocessor, fit_standardizer
+from orderlens.models.trees import BoostedTrees
 from orderlens.plans import splits as SP
 from orderlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from orderlens.session import new_run_dir
@@ -258,3 +260,22 @@ def test_tasks_that_share_the_rows_fit_the_same_trees(spark, monkeypatch):
         monkeypatch.setattr(BO, "ROWS_PER_TASK", rows_per_task)
         seen.append(TR.fit_member(data, QUICK, 2.0).model.toDebugString.split("\n", 1)[1])
     assert seen[0] == seen[1]
+
+
+def test_trees_score_like_the_mllib_model_of_their_folder(spark, tmp_path):
+    data = synthetic(spark, 120, late=[int(i % 5 in (0, 2)) for i in range(120)])
+    some = F.col("order_id") < "o0100"
+    member = TR.fit_member(data.where(some), QUICK, 2.0)
+    state = F.when(F.col("order_id") < "o0110", F.col("customer_state")).otherwise("new")
+    rows = data.withColumn("customer_state", state).withColumn("price_total", F.when(some, F.col("price_total")))
+    scored = member.raw_probability(rows, "p")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrowEvalPython" in plan and "GBTClassification" not in plan
+    member.model.save(str(tmp_path / "trees"))
+    mllib = GBTClassificationModel.load(str(tmp_path / "trees"))
+    expected = {r.order_id: r.probability[1] for r in mllib.transform(member.prep.transform(rows)).collect()}
+    assert {r.order_id: r.p for r in scored.collect()} == pytest.approx(expected, abs=1e-12)
+    # Folders that MLlib wrote itself can be read as well.
+    mllib.save(str(tmp_path / "again"))
+    again = B.Member(member.prep, BoostedTrees.load(str(tmp_path / "again")))
+    assert {r.order_id: r.p for r in again.raw_probability(rows, "p").collect()} == pytest.approx(expected, abs=1e-12)
