@@ -97,6 +97,30 @@ def test_wrong_kind_of_folder_is_rejected(spark, tmp_path):
         B.load_bundle(spark, str(tmp_path))
 
 
+def test_medians_are_exact_where_the_drawn_rows_miss_them(spark, monkeypatch):
+    from orderlens.operators import quantiles as Q
+
+    rng = np.random.default_rng(3)
+    x, few = rng.normal(size=4001), rng.integers(0, 3, 4001)
+    rows = [(float(a), float(b), None if i % 4 else float(a), None) for i, (a, b) in enumerate(zip(x, few))]
+    df = spark.createDataFrame(rows, "x double, few double, gaps double, none double")
+    expected = {"x": np.median(x), "few": np.median(few), "gaps": np.median(x[::4])}
+    monkeypatch.setattr(Q, "DRAWN", 1000)
+    # Brackets of five errors hold the median; those of none are too narrow, and the column is done in full.
+    for errors in (5.0, 0.0):
+        monkeypatch.setattr(Q, "ERRORS", errors)
+        assert Q.exact_medians(df, df.columns) == pytest.approx(expected, abs=1e-15)
+
+
+def test_preprocessing_takes_few_jobs_and_no_row_per_value(spark):
+    data, tracker = synthetic(spark, 60), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("preprocessing", "fit")
+    prep = fit_preprocessor(data, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobIdsForGroup("preprocessing")) <= 6
+    assert prep.frequent["customer_state"] == ["RJ", "SP"] and prep.modes["customer_state"] == "SP"
+
+
 class _DaysScorer:
     """Risk = estimated_delivery_days / 100, clipped to [0, 1]."""
 
