@@ -1,6 +1,7 @@
 """Preprocessing, training, calibration, persistence and scoring."""
 
 import shutil
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -286,6 +287,17 @@ def test_tasks_that_share_the_rows_fit_the_same_trees(spark, monkeypatch):
     assert seen[0] == seen[1]
 
 
+def test_tasks_that_share_the_rows_do_not_wait_for_each_other(spark, monkeypatch):
+    from orderlens.models import boosting as BO
+
+    data = synthetic(spark, 300)
+    monkeypatch.setattr(BO, "ROWS_PER_TASK", 150)
+    began = time.monotonic()
+    member = TR.fit_member(data, TR.TrainingSettings(gbt=L.WEIGHTED_GBT.with_trees(100)), 2.0)
+    # Some hundred exchanges; a barrier's own would take a second each.
+    assert member.model.getNumTrees == 100 and time.monotonic() - began < 60
+
+
 def test_trees_score_like_the_mllib_model_of_their_folder(spark, tmp_path):
     data = synthetic(spark, 120, late=[int(i % 5 in (0, 2)) for i in range(120)])
     some = F.col("order_id") < "o0100"
