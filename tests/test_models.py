@@ -298,6 +298,15 @@ def test_tasks_that_share_the_rows_do_not_wait_for_each_other(spark, monkeypatch
     assert member.model.getNumTrees == 100 and time.monotonic() - began < 60
 
 
+def test_tasks_share_rows_where_only_spark_opens_the_shared_folder(spark, monkeypatch):
+    from orderlens.models import boosting as BO
+
+    monkeypatch.setattr(BO, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(BO, "new_run_dir", lambda *_: "viewfs://store/sums")
+    two = TR.TrainingSettings(gbt=L.WEIGHTED_GBT.with_trees(2))
+    assert TR.fit_member(synthetic(spark, 100), two, 2.0).model.getNumTrees == 2
+
+
 def test_trees_score_like_the_mllib_model_of_their_folder(spark, tmp_path):
     data = synthetic(spark, 120, late=[int(i % 5 in (0, 2)) for i in range(120)])
     some = F.col("order_id") < "o0100"
