@@ -92,6 +92,17 @@ def test_single_class_holdout_falls_back_to_uncalibrated(spark):
     assert bundle.info["n_fit"] == bundle.info["n_holdout"] == 100
 
 
+def test_trees_are_prepared_for_scoring_once(spark, monkeypatch):
+    from orderlens.models import trees as T
+
+    made, walk = [], T._Walk
+    monkeypatch.setattr(T, "_Walk", lambda *a: made.append(a) or walk(*a))
+    data = synthetic(spark, 60)
+    member = TR.fit_member(data, QUICK, 1.0)
+    first, again = (member.probability(data, "p").select("order_id", "p").collect() for _ in range(2))
+    assert first == again and len(made) == 1
+
+
 def test_wrong_kind_of_folder_is_rejected(spark, tmp_path):
     (tmp_path / "junk.txt").write_text("not a model")
     with pytest.raises(ValueError, match="not a model bundle"):
