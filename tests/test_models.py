@@ -92,6 +92,23 @@ def test_single_class_holdout_falls_back_to_uncalibrated(spark):
     assert bundle.info["n_fit"] == bundle.info["n_holdout"] == 100
 
 
+def test_training_deals_the_folds_without_sorting_again(spark, monkeypatch):
+    data = synthetic(spark, 100, late=[int(i % 7 in (0, 3)) for i in range(100)])
+    train = SP.with_time_split(data, QUICK.holdout_frac).where("split = 'train'").drop("split")
+    expected = {r["order_id"]: r["_fold"] for r in TR.stratified_folds(train, QUICK.folds).collect()}
+    dealt = {}
+
+    def fold(rows, k, settings, weight_1):
+        dealt.setdefault("rows", rows)
+        raise InterruptedError
+
+    monkeypatch.setattr(TR, "_fit_fold", fold)
+    monkeypatch.setattr(TR, "stratified_folds", None)
+    with pytest.raises(InterruptedError):
+        TR.train_risk_model(data, QUICK)
+    assert {r["order_id"]: r["_fold"] for r in dealt["rows"].collect()} == expected
+
+
 def test_trees_are_prepared_for_scoring_once(spark, monkeypatch):
     from orderlens.models import trees as T
 
